@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from imbalab.functions.scalars import FEATURES_TXN
 from imbalab.operators.dedupe import dedupe_deliveries, exact_duplicates
 from imbalab.operators.profile import (
-    CONTINUOUS_METRICS,
+
     ContinuousMetric,
     DiscreteMetric,
     frequency_table,
@@ -16,6 +16,7 @@ from imbalab.operators.profile import (
     profile_discrete,
     profile_table,
 )
+from imbalab.plans.oracle_sql import duck_continuous_profile, duck_dedupe
 from imbalab.sources.tables import read_table
 
 TXN_DISCRETE = ["class", "channel"]
@@ -106,4 +107,17 @@ def profile_specimen(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_of(spec, ["species"], ["sepal_length", "sepal_width", "petal_length", "petal_width"])
 
 
-__all__ = ["CONTINUOUS_METRICS"]
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+PROFILE_CONTINUOUS_TXN_SQL = duck_continuous_profile("card_txn", FEATURES_TXN).replace(
+    "\nFROM m LEFT JOIN", ", 'Continuous' AS _metricType_\nFROM m LEFT JOIN"
+)
+CLASS_CONDITIONAL_PROFILE_SQL = duck_continuous_profile(
+    f"(SELECT * FROM {duck_dedupe()} WHERE class IS NOT NULL)", FEATURES_TXN, group="class"
+)
+TXN_DEDUPE_DELIVERIES_SQL = (
+    "SELECT * EXCLUDE (_rn, _d), _d AS deliveries FROM (SELECT *, row_number() OVER (PARTITION BY txn_id "
+    "ORDER BY ingest_ts) AS _rn, count(*) OVER (PARTITION BY txn_id) AS _d FROM card_txn) WHERE _rn = 1"
+)
+TXN_EXACT_DUPLICATES_SQL = "SELECT *, count(*) AS copies FROM card_txn GROUP BY ALL HAVING count(*) >= 2"
