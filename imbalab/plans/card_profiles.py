@@ -121,3 +121,11 @@ TXN_DEDUPE_DELIVERIES_SQL = (
     "ORDER BY ingest_ts) AS _rn, count(*) OVER (PARTITION BY txn_id) AS _d FROM card_txn) WHERE _rn = 1"
 )
 TXN_EXACT_DUPLICATES_SQL = "SELECT *, count(*) AS copies FROM card_txn GROUP BY ALL HAVING count(*) >= 2"
+
+
+def cardholder_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile every card-holder attribute and save it, replacing any earlier result."""
+    from imbalab.sources.sinks import write_parquet_replace
+    from imbalab.sources.workspace import fresh_dir
+
+    return write_parquet_replace(cardholder_profile(spark, base_dir), f"{fresh_dir(spark, 'cardholder')}/profile")
