@@ -40,6 +40,35 @@ def smote_pairs(
     raise ValueError(f"unknown selection {selection!r}")
 
 
+def smote_synthetic(
+    packed: DataFrame,
+    key: str,
+    label: str,
+    dim: int,
+    minority,
+    percent_over: int = 200,
+    gap: float = 0.2,
+    selection: str = "per_row",
+) -> DataFrame:
+    """Synthetic minority rows ``(anchor key, label, feature)`` from packed rows.
+
+    ``packed`` holds ``key``, ``label`` and a complete ``feature`` array.
+    """
+    k = percent_over // 100
+    label_type = packed.schema[label].dataType
+    minority_rows = packed.where(F.col(label) == F.lit(minority))
+    if k <= 0:
+        return minority_rows.select(
+            F.col(key).alias("anchor"), F.col(label), F.col("feature")
+        ).where(F.lit(False))
+    pairs = smote_pairs(minority_rows, key, "feature", dim, k, selection)
+    return pairs.select(
+        F.col("id1").alias("anchor"),
+        F.lit(minority).cast(label_type).alias(label),
+        interpolate(F.col("k1"), F.col("k2"), gap).alias("feature"),
+    )
+
+
 def smote_oversample(
     df: DataFrame,
     features: Sequence[str],
@@ -60,13 +89,7 @@ def smote_oversample(
     dim = len(features)
     packed = assemble_features(df, features, label=label, key=key).persist()
     minor = minority_class(packed, label)
-    k = percent_over // 100
-    base = packed.select(label, "feature")
-    if k > 0:
-        minority = packed.where(F.col(label) == F.lit(minor))
-        pairs = smote_pairs(minority, key, "feature", dim, k, selection)
-        label_type = packed.schema[label].dataType
-        synth = pairs.select(F.lit(minor).cast(label_type).alias(label), interpolate(F.col("k1"), F.col("k2"), gap).alias("feature"))
-        base = base.unionByName(synth)
+    synth = smote_synthetic(packed, key, label, dim, minor, percent_over, gap, selection)
+    base = packed.select(label, "feature").unionByName(synth.select(label, "feature"))
     out = disassemble_features(base, features, "feature")
     return out.distinct() if dedupe else out

@@ -126,6 +126,37 @@ TXN_EXACT_DUPLICATES_SQL = "SELECT *, count(*) AS copies FROM card_txn GROUP BY
 def cardholder_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile every card-holder attribute and save it, replacing any earlier result."""
     from imbalab.sources.sinks import write_parquet_replace
-    from imbalab.sources.workspace import fresh_dir
+    from imbalab.sources.workspace import job_dir
 
-    return write_parquet_replace(cardholder_profile(spark, base_dir), f"{fresh_dir(spark, 'cardholder')}/profile")
+    return write_parquet_replace(cardholder_profile(spark, base_dir), f"{job_dir(spark, 'cardholder-profile')}")
+
+
+def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles per column with rank error at most ``n / accuracy``.
+
+    One sketch aggregate per column in a single pass.  NaN ranks above every
+    number: it enters the sketch as +inf and a +inf answer maps back to NaN
+    when the column holds no real +inf.
+    """
+    structs = [F.struct(F.lit(c).alias("variableName"), F.col(c).cast("double").alias("_x")) for c in columns]
+    x = F.col("_x")
+    sketch = F.when(F.isnan(x), F.lit(float("inf"))).otherwise(x)
+    agg = (
+        df.select(F.inline(F.array(*structs)))
+        .groupBy("variableName")
+        .agg(
+            F.percentile_approx(sketch, [0.25, 0.5, 0.75], accuracy).alias("_q"),
+            F.count_if(x == F.lit(float("inf"))).alias("_inf"),
+        )
+    )
+
+    def q(i: int):
+        v = F.col("_q")[i]
+        return F.when((v == F.lit(float("inf"))) & (F.col("_inf") == 0), F.lit(float("nan"))).otherwise(v)
+
+    return agg.select("variableName", q(0).alias("p25"), q(1).alias("p50"), q(2).alias("p75"))
+
+
+def approx_quartiles_txn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of the features over all stored transactions."""
+    return approx_quartiles(read_table(spark, base_dir, "card_txn"), FEATURES_TXN)

@@ -10,7 +10,7 @@ from imbalab.operators.sampling import undersample_majority
 from imbalab.sources.feed import FEED_COLUMNS, header_check, read_feed_strings, validate_feed, write_validated
 from imbalab.sources.sinks import write_parquet_replace
 from imbalab.sources.tables import read_table
-from imbalab.sources.workspace import fresh_dir
+from imbalab.sources.workspace import fresh_dir, job_dir
 
 
 def feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def feed_profile(validated: DataFrame) -> DataFrame:
 
 def feed_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine invalid feed lines, profile the undersampled valid rows and save the profile."""
-    out = fresh_dir(spark, "feed-profile")
+    out = job_dir(spark, "feed-profile")
     validated = ingest_feed(spark, base_dir, out)
     return write_parquet_replace(feed_profile(validated), f"{out}/profile")
 

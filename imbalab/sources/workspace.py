@@ -28,3 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/imbalab-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder for one job's results; a rerun writes to the same place."""
+    return f"{checkpoint_root(spark)}/imbalab-jobs/{name}"
