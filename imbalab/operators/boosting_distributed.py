@@ -1,0 +1,200 @@
+"""Boosted trees trained level by level across the cluster.
+
+Used when a training set is too large for one task.  The binned rows, their
+labels and their current margins live in a DataFrame that is checkpointed
+every few rounds (cutting lineage in the shared checkpoint folder).  For each
+tree level every task builds gradient histograms for the open nodes of all
+classes from its own rows; a map-side combined ``groupBy(class, node,
+feature, bin)`` merges them, and only that histogram table (nodes x features
+x bins) reaches the driver, which picks the splits with the same rule as the
+single-task learner.  Scoring the finished trees onto the margins is a
+narrow ``mapInPandas`` step.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from imbalab.operators import boosting_core as core
+from imbalab.operators.boosting_core import BoostParams
+
+CHECKPOINT_EVERY = 5
+_HIST_SCHEMA = "c int, slot int, f int, b int, g double, h double"
+
+
+def _stack(col: pd.Series, width: int, dtype=float) -> np.ndarray:
+    if len(col) == 0:
+        return np.zeros((0, width), dtype=dtype)
+    return np.stack(col.to_numpy()).astype(dtype).reshape(len(col), width)
+
+
+def _keep(rid: np.ndarray, round_no: int, seed: int, rate: float) -> np.ndarray:
+    """Repeatable per-row subsample decision from (row id, round, seed)."""
+    if rate >= 1.0:
+        return np.ones(len(rid), dtype=bool)
+    with np.errstate(over="ignore"):
+        z = rid.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed * 1_000_003 + round_no) & 0xFFFFFFFF)
+        z ^= z >> np.uint64(31)
+        z *= np.uint64(0xBF58476D1CE4E5B9)
+        z ^= z >> np.uint64(29)
+    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53) < rate
+
+
+def _route(tree: dict, xb: np.ndarray) -> np.ndarray:
+    node = np.zeros(xb.shape[0], dtype=np.int64)
+    feat = np.asarray(tree["feature"])
+    split = np.asarray(tree["split"])
+    left = np.asarray(tree["left"])
+    right = np.asarray(tree["right"])
+    while True:
+        f = feat[node]
+        inner = np.nonzero(f >= 0)[0]
+        if len(inner) == 0:
+            return node
+        nd = node[inner]
+        go_left = xb[inner, f[inner]] <= split[nd]
+        node[inner] = np.where(go_left, left[nd], right[nd])
+
+
+def fit_distributed(frame: DataFrame, edges: list[np.ndarray], n_feat: int, p: BoostParams) -> list[list[dict]]:
+    """Train on ``frame`` (``_x`` array<double>, ``_y`` class index) across tasks."""
+    k = p.num_class
+    n_bins = p.max_bins + 1
+    classes = [0] if k == 2 else list(range(k))
+
+    def prepare(batches):
+        for pdf in batches:
+            xb = core.bin_features(_stack(pdf["_x"], n_feat), edges)
+            yield pd.DataFrame(
+                {"_rid": pdf["_rid"], "_xb": list(xb), "_y": pdf["_y"].astype(int), "_m": [np.zeros(k)] * len(pdf)}
+            )
+
+    schema = "_rid long, _xb array<int>, _y int, _m array<double>"
+    cur = frame.withColumn("_rid", F.monotonically_increasing_id()).mapInPandas(prepare, schema).checkpoint()
+    trees: list[list[dict]] = []
+    held: list[DataFrame] = []
+    for r in range(p.num_round):
+        state = {c: {"feature": [-1], "split": [0], "left": [-1], "right": [-1], "g": [0.0], "h": [0.0]} for c in classes}
+        frontier = {c: [0] for c in classes}
+        for _depth in range(p.max_depth):
+            open_classes = [c for c in classes if frontier[c]]
+            if not open_classes:
+                break
+            snapshot = {c: {key: list(v) for key, v in state[c].items()} for c in open_classes}
+            slots = {c: {node: i for i, node in enumerate(frontier[c])} for c in open_classes}
+
+            def hist(batches, snapshot=snapshot, slots=slots, r=r):
+                for pdf in batches:
+                    if not len(pdf):
+                        continue
+                    xb = _stack(pdf["_xb"], n_feat, np.int64)
+                    y = pdf["_y"].to_numpy()
+                    prob = core.softmax(_stack(pdf["_m"], k))
+                    keep = _keep(pdf["_rid"].to_numpy(), r, p.seed, p.subsample)
+                    out = []
+                    for c, tree in snapshot.items():
+                        node = _route(tree, xb)
+                        slot_of = np.full(len(tree["feature"]), -1)
+                        for nd, s in slots[c].items():
+                            slot_of[nd] = s
+                        slot = slot_of[node]
+                        act = (slot >= 0) & keep
+                        if not act.any():
+                            continue
+                        pc = prob[act, c]
+                        g = pc - (y[act] == c)
+                        h = np.maximum(2.0 * pc * (1.0 - pc), 1e-16)
+                        idx = (slot[act][:, None] * (n_feat * n_bins) + np.arange(n_feat) * n_bins + xb[act]).ravel()
+                        size = len(slots[c]) * n_feat * n_bins
+                        hg = np.bincount(idx, weights=np.repeat(g, n_feat), minlength=size)
+                        hh = np.bincount(idx, weights=np.repeat(h, n_feat), minlength=size)
+                        nz = np.nonzero(hh)[0]
+                        s_, rem = np.divmod(nz, n_feat * n_bins)
+                        f_, b_ = np.divmod(rem, n_bins)
+                        out.append(pd.DataFrame({"c": c, "slot": s_, "f": f_, "b": b_, "g": hg[nz], "h": hh[nz]}))
+                    if out:
+                        yield pd.concat(out, ignore_index=True)
+
+            rows = (
+                cur.mapInPandas(hist, _HIST_SCHEMA)
+                .groupBy("c", "slot", "f", "b")
+                .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+                .collect()
+            )
+            dense = {c: (np.zeros((len(frontier[c]), n_feat, n_bins)), np.zeros((len(frontier[c]), n_feat, n_bins))) for c in open_classes}
+            for row in rows:
+                hg, hh = dense[row["c"]]
+                hg[row["slot"], row["f"], row["b"]] = row["g"]
+                hh[row["slot"], row["f"], row["b"]] = row["h"]
+            for c in open_classes:
+                hg, hh = dense[c]
+                st = state[c]
+                gt = hg[:, 0, :].sum(axis=1)
+                ht = hh[:, 0, :].sum(axis=1)
+                for i, node in enumerate(frontier[c]):
+                    st["g"][node], st["h"][node] = float(gt[i]), float(ht[i])
+                best_gain, best, gl, hl = core.best_splits(hg, hh, gt, ht, p)
+                nxt = []
+                for i, node in enumerate(frontier[c]):
+                    bg = best_gain[i]
+                    if not np.isfinite(bg) or bg <= p.gamma or bg <= 1e-12:
+                        continue
+                    f, b = divmod(int(best[i]), n_bins - 1)
+                    li = len(st["feature"])
+                    st["feature"][node], st["split"][node], st["left"][node], st["right"][node] = f, b, li, li + 1
+                    for _ in range(2):
+                        for key, v in (("feature", -1), ("split", 0), ("left", -1), ("right", -1), ("g", 0.0), ("h", 0.0)):
+                            st[key].append(v)
+                    hl_v = float(hl[i, f, b])
+                    gl_v = float(gl[i, f, b])
+                    st["g"][li], st["h"][li] = gl_v, hl_v
+                    st["g"][li + 1], st["h"][li + 1] = float(gt[i]) - gl_v, float(ht[i]) - hl_v
+                    if hl_v >= 2 * p.min_child_weight:
+                        nxt.append(li)
+                    if ht[i] - hl_v >= 2 * p.min_child_weight:
+                        nxt.append(li + 1)
+                frontier[c] = nxt
+        finished = {}
+        for c in classes:
+            st = state[c]
+            feat = np.array(st["feature"], dtype=np.int32)
+            vals = core.leaf_values(np.array(st["g"]), np.array(st["h"]), p)
+            finished[c] = {
+                "feature": feat,
+                "split": np.array(st["split"], dtype=np.int32),
+                "left": np.array(st["left"], dtype=np.int32),
+                "right": np.array(st["right"], dtype=np.int32),
+                "value": np.where(feat < 0, vals, 0.0),
+            }
+        if k == 2:
+            round_trees = [finished[0], dict(finished[0], value=-finished[0]["value"])]
+        else:
+            round_trees = [finished[c] for c in range(k)]
+        trees.append(round_trees)
+
+        def update(batches, round_trees=round_trees):
+            for pdf in batches:
+                xb = _stack(pdf["_xb"], n_feat, np.int64)
+                m = _stack(pdf["_m"], k)
+                for c, t in enumerate(round_trees):
+                    m[:, c] += core.tree_predict(t, xb) if len(pdf) else 0.0
+                pdf["_m"] = list(m)
+                yield pdf
+
+        nxt_df = cur.mapInPandas(update, schema)
+        if (r + 1) % CHECKPOINT_EVERY == 0:
+            nxt_df = nxt_df.checkpoint()
+            for old in held:
+                old.unpersist()
+            held = []
+        else:
+            nxt_df = nxt_df.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(nxt_df)
+        cur = nxt_df
+    for old in held:
+        old.unpersist()
+    return trees
