@@ -33,7 +33,7 @@ def ingest_feed(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     Returns the validated rows.  Rerunning over the same files replaces their
     partitions, so no line is written twice.
     """
-    validated = feed_validated(spark, base_dir)
+    validated = feed_validated(spark, base_dir).persist()
     write_validated(validated, out_dir)
     return validated
 

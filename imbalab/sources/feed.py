@@ -176,10 +176,13 @@ def write_validated(validated: DataFrame, out_dir: str) -> tuple[str, str]:
 
     Both are partitioned by ``file_name`` and written with dynamic partition
     overwrite, so rerunning over the same files replaces their partitions and
-    never adds a line twice.
+    never adds a line twice.  ``validated`` is persisted and reused.
     """
     good = f"{out_dir.rstrip('/')}/transactions"
     bad = f"{out_dir.rstrip('/')}/quarantine"
+    # Evaluate the checks once: a filter on ``valid`` would otherwise be
+    # pushed below the projection and re-run the field checks per filter.
+    validated = validated.persist()
     (
         validated.where("valid")
         .drop("valid", "reason")
