@@ -119,3 +119,40 @@ def row_index_by_class(df: DataFrame, label: str, key: str, index_col: str = "ro
     )
     idx = (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("bigint")
     return out.withColumn(index_col, idx).drop("_pid", "_mid", "_offset", "_first")
+
+
+def undersample_first_deliveries(
+    df: DataFrame,
+    key: str,
+    order: str,
+    label: str,
+    target: int = 2000,
+    majority=0,
+    salt: str = "under",
+) -> DataFrame:
+    """Undersample the first delivery of each key without shuffling whole rows.
+
+    The result equals :func:`undersample_majority` applied to the first
+    delivery (smallest ``order``) of every key, with all columns unchanged.
+
+    Only ``(key, order, label)`` is shuffled to find each key's first delivery
+    and to count the majority class.  The wide rows are then pre-filtered to
+    those that can be kept (a non-majority label, or a key drawn into the
+    sample), which is every kept first delivery and little else, before a
+    semi-join on ``(key, order)`` picks the first deliveries themselves.
+    """
+    firsts = (
+        df.groupBy(key)
+        .agg(F.min(F.struct(order, label)).alias("_f"))
+        .select(key, F.col("_f")[order].alias(order), F.col("_f")[label].alias(label))
+        .persist()
+    )
+    n0 = firsts.where(F.col(label) == F.lit(majority)).count()
+    share = min(1.0, target / n0) if n0 else 1.0
+    drawn = keyed_uniform(salt, key) < F.lit(share)
+    other = F.col(label).isNotNull() & (F.col(label) != F.lit(majority))
+    keep = firsts.where(other | ((F.col(label) == F.lit(majority)) & drawn)).select(key, order)
+    candidates = df.where(other | drawn).join(keep, [key, order], "left_semi")
+    # Rows equal in (key, order) are copies, so any one of them is the first delivery.
+    out = candidates.groupBy(key).agg(F.min(F.struct(*[c for c in df.columns if c != key])).alias("_r"))
+    return out.select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c) for c in df.columns])

@@ -14,7 +14,7 @@ from imbalab.operators.sampling import (
     row_index_by_class,
     sample_by_key,
     split_column,
-    undersample_majority,
+    undersample_first_deliveries,
 )
 from imbalab.plans.card_profiles import deduplicated_transactions
 from imbalab.plans.oracle_sql import duck_corr_matrix, duck_corr_pairs, duck_dedupe, duck_uniform
@@ -88,9 +88,8 @@ def row_index_by_class_txn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def undersampled_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fraud transaction and a keyed share of genuine ones leaving about 2,000."""
-    return undersample_majority(
-        deduplicated_transactions(spark, base_dir), "class", "txn_id", target=2000, majority=0, salt="under"
-    )
+    txn = read_table(spark, base_dir, "card_txn")
+    return undersample_first_deliveries(txn, "txn_id", "ingest_ts", "class", target=2000, majority=0, salt="under")
 
 
 def fraud_rate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,3 +191,30 @@ SELECT var1 AS variableName, r, CAST(row_number() OVER (
   ORDER BY CASE WHEN r IS NULL THEN 2 WHEN isnan(r) THEN 1 ELSE 0 END, abs(r) DESC, i) AS INTEGER) AS strength_rank
 FROM p JOIN pos ON p.var1 = pos.var WHERE var2 = 'class'
 """
+
+
+def fraud_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud count, rate and distinct cards per card-holder segment.
+
+    Labelled deduplicated transactions are joined to the card holders on
+    ``card_id``; cards with no holder form the null segment.  A single fleet
+    card can carry a large share of all rows, so the join splits hot cards off
+    into a bounded broadcast join.  Segments are taken as stored.
+    """
+    from imbalab.operators.joins import skew_split_join
+
+    txn = deduplicated_transactions(spark, base_dir).where(F.col("class").isNotNull()).select("card_id", "class")
+    holders = read_table(spark, base_dir, "cardholder").select("card_id", "segment")
+    joined = skew_split_join(txn, holders, "card_id", how="left")
+    return joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("class") == 1).alias("frauds"),
+        F.countDistinct("card_id").alias("cards"),
+    ).withColumn("fraud_rate", F.col("frauds") / F.col("n"))
+
+
+FRAUD_RATE_BY_SEGMENT_SQL = (
+    f"SELECT h.segment, count(*) AS n, count(*) FILTER (WHERE t.class = 1) AS frauds, "
+    f"count(DISTINCT t.card_id) AS cards, (count(*) FILTER (WHERE t.class = 1)) / count(*) AS fraud_rate "
+    f"FROM {_LABELLED} t LEFT JOIN cardholder h USING (card_id) GROUP BY h.segment"
+)

@@ -18,42 +18,42 @@ from imbalab.sources.workspace import job_dir
 log = logging.getLogger(__name__)
 
 
-def fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def fraud_profile(spark: SparkSession, base_dir: str, undersampled: DataFrame | None = None) -> DataFrame:
     """Profile of class and the 29 features over the undersampled transactions."""
-    rows = undersampled_transactions(spark, base_dir)
+    rows = undersampled if undersampled is not None else undersampled_transactions(spark, base_dir)
     return profile_of(rows, ["class"], FEATURES_TXN)
 
 
-def fraud_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def fraud_profile_job(spark: SparkSession, base_dir: str, undersampled: DataFrame | None = None) -> DataFrame:
     """Undersample, profile and save the profile, replacing the previous result."""
-    return write_parquet_replace(fraud_profile(spark, base_dir), job_dir(spark, "fraud-profile"))
+    return write_parquet_replace(fraud_profile(spark, base_dir, undersampled), job_dir(spark, "fraud-profile"))
 
 
 def fraud_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every step of the fraud job and report one row per step.
 
-    Steps: undersample; profile and save; correlation matrix; first three
-    neighbour pairs; SMOTE at 200% with unpacking; 80/20 split with training
-    oversampled, boosted trees trained, held-out rows predicted and scored.
+    Steps: undersample (written once as a table, so later steps read it
+    instead of repeating the deduplication shuffle); profile and save;
+    correlation matrix; first three neighbour pairs; SMOTE at 200% with
+    unpacking; 80/20 split with training oversampled, boosted trees trained,
+    held-out rows predicted and scored.
     """
     from imbalab.plans.boost_jobs import fraud_boost_predictions
-    from imbalab.plans.neighbour_jobs import fraud_neighbour_job, fraud_smote_job
+    from imbalab.plans.neighbour_jobs import first_neighbour_pairs, oversample_rows
 
-    under = undersampled_transactions(spark, base_dir).persist()
+    under = write_parquet_replace(undersampled_transactions(spark, base_dir), job_dir(spark, "fraud-undersampled"))
     steps = [("undersampled_rows", float(under.count()))]
-    profile = fraud_profile_job(spark, base_dir)
+    profile = fraud_profile_job(spark, base_dir, under)
     steps.append(("profile_rows_saved", float(profile.count())))
     corr = corr_matrix(under, CORR_VARS_TXN)
     strongest = corr.select(F.abs(F.col("amount")).alias("a")).where(F.col("a") < 1).agg(F.max("a")).first()[0]
     steps.append(("max_abs_corr_with_amount", float(strongest) if strongest is not None else float("nan")))
-    pairs = fraud_neighbour_job(spark, base_dir)
-    steps.append(("neighbour_pairs", float(pairs.count())))
-    over = fraud_smote_job(spark, base_dir)
+    steps.append(("neighbour_pairs", float(first_neighbour_pairs(under, 3).count())))
+    over = oversample_rows(under).persist()
     steps.append(("oversampled_rows", float(over.count())))
     steps.append(("oversampled_fraud_rows", float(over.where(F.col("class") == 1).count())))
-    predictions, f1 = fraud_boost_predictions(spark, base_dir)
+    predictions, f1 = fraud_boost_predictions(spark, base_dir, under)
     steps.append(("test_rows", float(predictions.count())))
     steps.append(("test_weighted_f1", float(f1)))
     log.info("fraud job steps: %s", steps)
     return spark.createDataFrame(steps, "step string, value double")
-

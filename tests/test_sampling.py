@@ -65,3 +65,33 @@ def test_dedupe_keeps_first_delivery_and_counts(spark):
     assert got == {1: (1, "a", 3), 2: (5, None, 1)}
     dup = exact_duplicates(df).collect()
     assert len(dup) == 1 and dup[0]["copies"] == 2
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from imbalab.operators.joins import hot_keys, skew_split_join
+
+    fact = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)] + [(None, 0), (99, 1)], "k int, v int")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40)], "k int, d string")
+    assert hot_keys(fact, "k", 0.1) == [1]
+    for how in ("left", "inner"):
+        got = sorted(map(str, skew_split_join(fact, dim, "k", how=how, share=0.1).collect()))
+        want = sorted(map(str, fact.join(dim, "k", how).collect()))
+        assert got == want
+
+
+def test_undersample_first_deliveries_equals_dedupe_then_undersample(spark):
+    from imbalab.operators.sampling import undersample_first_deliveries
+
+    rows = []
+    for k in range(3000):
+        cls = 1 if k % 40 == 0 else (None if k % 301 == 0 else 0)
+        rows.append((k, 10, cls, float(k)))
+        if k % 7 == 0:
+            rows.append((k, 10, cls, float(k)))  # an exact copy
+        if k % 11 == 0:
+            # a later delivery whose class disagrees with the first one
+            rows.append((k, 20, 1 if cls == 0 else 0, float(k) + 0.5))
+    df = spark.createDataFrame(rows, "txn_id bigint, ingest_ts int, class int, v double")
+    want = undersample_majority(dedupe_deliveries(df, count_col=None), "class", "txn_id", target=500)
+    got = undersample_first_deliveries(df, "txn_id", "ingest_ts", "class", target=500)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
