@@ -41,7 +41,7 @@ def top_correlated_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_class_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features ranked by the strength of their correlation with the fraud label."""
-    return correlation_with(deduplicated_transactions(spark, base_dir), FEATURES_TXN, "class")
+    return correlation_with(deduplicated_transactions(spark, base_dir, CORR_VARS_TXN), FEATURES_TXN, "class")
 
 
 def corr_matrix_specimen(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def sample_fraction_txn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_test_split_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each transaction's 80/20 split, decided by its id."""
-    txn = deduplicated_transactions(spark, base_dir)
+    txn = deduplicated_transactions(spark, base_dir, ["class"])
     return txn.select("txn_id", "class", split_column("txn_id", 0.8, salt="123").alias("split"))
 
 
@@ -77,12 +77,12 @@ def split_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_counts_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per class and the minority class; fails unless two classes exist."""
-    return class_counts(deduplicated_transactions(spark, base_dir), "class")
+    return class_counts(deduplicated_transactions(spark, base_dir, ["class"]), "class")
 
 
 def row_index_by_class_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position of each labelled transaction within its class in id order."""
-    txn = deduplicated_transactions(spark, base_dir).where(F.col("class").isNotNull()).select("txn_id", "class")
+    txn = deduplicated_transactions(spark, base_dir, ["class"]).where(F.col("class").isNotNull())
     return row_index_by_class(txn, "class", "txn_id")
 
 
@@ -94,7 +94,7 @@ def undersampled_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_rate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud count and rate per raw entry-mode value among labelled transactions."""
-    txn = deduplicated_transactions(spark, base_dir).where(F.col("class").isNotNull())
+    txn = deduplicated_transactions(spark, base_dir, ["channel", "class"]).where(F.col("class").isNotNull())
     return txn.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("class") == 1).alias("frauds"),
@@ -103,7 +103,7 @@ def fraud_rate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled transactions with the fixed one-feature rule: fraud when v14 < -4."""
-    txn = deduplicated_transactions(spark, base_dir).where(F.col("class").isNotNull())
+    txn = deduplicated_transactions(spark, base_dir, ["class", "v14"]).where(F.col("class").isNotNull())
     pred = F.when(F.col("v14") < F.lit(-4.0), F.lit(1)).otherwise(F.lit(0))
     return txn.select("txn_id", "class", pred.alias("prediction"))
 
@@ -203,7 +203,7 @@ def fraud_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from imbalab.operators.joins import skew_split_join
 
-    txn = deduplicated_transactions(spark, base_dir).where(F.col("class").isNotNull()).select("card_id", "class")
+    txn = deduplicated_transactions(spark, base_dir, ["card_id", "class"]).where(F.col("class").isNotNull())
     holders = read_table(spark, base_dir, "cardholder").select("card_id", "segment")
     joined = skew_split_join(txn, holders, "card_id", how="left")
     return joined.groupBy("segment").agg(

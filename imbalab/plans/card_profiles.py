@@ -23,9 +23,19 @@ TXN_DISCRETE = ["class", "channel"]
 CARDHOLDER_TEXT = ["issuer_country", "segment", "age_band"]
 
 
-def deduplicated_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The card transactions with repeated deliveries collapsed (first arrival kept)."""
-    return dedupe_deliveries(read_table(spark, base_dir, "card_txn")).drop("deliveries")
+def deduplicated_transactions(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The card transactions with repeated deliveries collapsed (first arrival kept).
+
+    With ``columns`` only ``txn_id`` and those columns are read and shuffled.
+    Deliveries equal in ``txn_id`` and ``ingest_ts`` are copies, so the first
+    delivery's values do not depend on which other columns are carried.
+    """
+    txn = read_table(spark, base_dir, "card_txn")
+    if columns is None:
+        return dedupe_deliveries(txn).drop("deliveries")
+    keep = ["txn_id", "ingest_ts"] + [c for c in columns if c not in ("txn_id", "ingest_ts")]
+    out = dedupe_deliveries(txn.select(*keep), count_col=None)
+    return out.select("txn_id", *[c for c in columns if c != "txn_id"])
 
 
 def txn_dedupe_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +70,7 @@ def profile_table_txn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_conditional_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous profile of the features separately for each labelled class."""
-    txn = deduplicated_transactions(spark, base_dir).where(F.col("class").isNotNull())
+    txn = deduplicated_transactions(spark, base_dir, FEATURES_TXN + ["class"]).where(F.col("class").isNotNull())
     return profile_continuous(txn, FEATURES_TXN, group_cols=["class"]).drop("_metricType_")
 
 
