@@ -33,6 +33,9 @@ from pyspark.sql import types as T
 
 # Upper bound on open brackets kept on the driver (keys x probabilities).
 MAX_BRACKETS = 200_000
+# Once the open brackets hold at most this many values in all, they are
+# fetched and finished on the driver instead of another pass.
+SMALL_BAND = 200_000
 
 
 def target_rank(p: float, n: int) -> int:
@@ -109,7 +112,7 @@ def exact_quantiles(
             hist.withColumn("_cum", F.sum("_c").over(w))
             .join(F.broadcast(ranks), "_qid")
             .where((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-            .select("_qid", (F.col("_cum") - F.col("_c")).alias("_before"), "_bmin", "_bmax")
+            .select("_qid", (F.col("_cum") - F.col("_c")).alias("_before"), "_bmin", "_bmax", "_c")
             .collect()
         )
         if len(chosen) != len(open_):
@@ -128,6 +131,26 @@ def exact_quantiles(
                 }
         open_ = next_open
         first = False
+        band_size = sum(row["_c"] for row in chosen if row["_qid"] in open_)
+        if open_ and band_size <= SMALL_BAND:
+            nb = _bracket_frame(spark, keys, values.schema, open_).select(
+                "_qid", F.col("_lo").alias("_nlo"), F.col("_hi").alias("_nhi")
+            )
+            band = (
+                joined.join(F.broadcast(nb), "_qid")
+                .where(F.col("_x").between(F.col("_nlo"), F.col("_nhi")))
+                .select("_qid", "_x")
+                .collect()
+            )
+            by_q: dict[int, list[float]] = {}
+            for row in band:
+                by_q.setdefault(row["_qid"], []).append(row["_x"])
+            for q, b in open_.items():
+                xs = sorted(by_q.get(q, []))
+                if len(xs) < b["r"]:
+                    raise RuntimeError("quantile band lost values; the input changed between passes")
+                resolved[b["key"] + (b["p"],)] = float(xs[b["r"] - 1])
+            open_ = {}
         if open_:
             # Keep only the values still inside their bracket for the next pass.
             nb = _bracket_frame(spark, keys, values.schema, open_).select(

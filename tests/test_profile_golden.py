@@ -49,9 +49,14 @@ def test_rounding_is_half_even(spark):
     assert profile_continuous(df, ["v"], ["mean"]).first()["mean"] == 0.062
 
 
-def test_exact_quantiles_match_sorting(spark):
+@pytest.mark.parametrize("small_band", [0, 200_000])
+def test_exact_quantiles_match_sorting(spark, monkeypatch, small_band):
     import random
 
+    from imbalab.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_BAND", small_band)
+
     rnd = random.Random(7)
     values = [round(rnd.gauss(0, 1), 2) for _ in range(3000)] + [5.0] * 1000
     df = spark.createDataFrame([(("a" if i % 3 else "b"), v) for i, v in enumerate(values)], "g string, x double")
