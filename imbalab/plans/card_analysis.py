@@ -123,7 +123,7 @@ def fraud_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return corr_matrix(undersampled_transactions(spark, base_dir), CORR_VARS_TXN)
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Cross-check SQL (DuckDB, tables as views under their names).
 _DEDUP = duck_dedupe()
 _LABELLED = f"(SELECT * FROM {_DEDUP} WHERE class IS NOT NULL)"
 FILTER_FRAUD_ROWS_SQL = "SELECT * FROM card_txn WHERE class = 1"

@@ -119,7 +119,7 @@ def profile_specimen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Cross-check SQL (DuckDB, tables as views under their names).
 PROFILE_CONTINUOUS_TXN_SQL = duck_continuous_profile("card_txn", FEATURES_TXN).replace(
     "\nFROM m LEFT JOIN", ", 'Continuous' AS _metricType_\nFROM m LEFT JOIN"
 )

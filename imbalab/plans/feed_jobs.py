@@ -86,7 +86,7 @@ def _duck_pick(c: str) -> str:
     return f"CASE WHEN list_position(names, '{c}') <= len(fields) THEN fields[list_position(names, '{c}')] END"
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Cross-check SQL (DuckDB, tables as views under their names).
 FEED_READ_STRINGS_SQL = (
     _duck_feed_fields(False)
     + "\nSELECT file_name, line_no, "

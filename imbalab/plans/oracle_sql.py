@@ -1,6 +1,6 @@
-"""Helpers that write DuckDB SQL text for reference queries kept beside the jobs.
+"""Helpers that write DuckDB SQL text for cross-check queries kept beside the jobs.
 
-The reference SQL states what a job returns in another engine's terms, so the
+The cross-check SQL states what a job returns in another engine's terms, so the
 tests can compare the Spark plan with an independent computation.
 """
 

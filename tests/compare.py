@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference query."""
+"""Row-set comparison of a Spark result with a DuckDB cross-check query."""
 
 from __future__ import annotations
 
