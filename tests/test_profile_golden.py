@@ -122,3 +122,20 @@ def test_corr_pairs_drop_nulls_per_pair_and_null_for_constants(xyk):
     r = {(a, b): v for a, b, v in corr_pairs(xyk, ["x", "y", "k"]).collect()}
     assert abs(r[("x", "y")] - 0.6) < 1e-12 and r[("y", "x")] == r[("x", "y")]
     assert r[("x", "k")] is None and r[("k", "k")] is None and abs(r[("x", "x")] - 1.0) < 1e-12
+
+
+def test_approx_quartiles_within_rank_error(spark):
+    import random
+
+    from imbalab.plans.card_profiles import approx_quartiles
+
+    rnd = random.Random(3)
+    xs = [rnd.gauss(0, 1) for _ in range(20000)] + [float("nan")] * 300
+    df = spark.createDataFrame([(x,) for x in xs], "v double")
+    row = approx_quartiles(df, ["v"]).first()
+    ordered = sorted(x for x in xs if not math.isnan(x)) + [float("nan")] * 300
+    n = len(ordered)
+    for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        target = max(1, math.ceil(p * n))
+        rank = ordered.index(row[name]) + 1
+        assert abs(rank - target) <= 0.001 * n
