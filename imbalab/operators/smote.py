@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from imbalab.operators.neighbors import assemble_features, disassemble_features, knn_exact
 from imbalab.operators.pairs import nearest_pairs_global
 from imbalab.operators.sampling import minority_class
+from imbalab.operators.setops import union_distinct
 
 
 def interpolate(a: Column, b: Column, gap: float) -> Column:
@@ -90,6 +91,6 @@ def smote_oversample(
     packed = assemble_features(df, features, label=label, key=key).persist()
     minor = minority_class(packed, label)
     synth = smote_synthetic(packed, key, label, dim, minor, percent_over, gap, selection)
-    base = packed.select(label, "feature").unionByName(synth.select(label, "feature"))
-    out = disassemble_features(base, features, "feature")
-    return out.distinct() if dedupe else out
+    original = disassemble_features(packed.select(label, "feature"), features, "feature")
+    synthetic = disassemble_features(synth.select(label, "feature"), features, "feature")
+    return union_distinct(original, synthetic) if dedupe else original.unionByName(synthetic)

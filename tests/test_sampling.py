@@ -95,3 +95,13 @@ def test_undersample_first_deliveries_equals_dedupe_then_undersample(spark):
     want = undersample_majority(dedupe_deliveries(df, count_col=None), "class", "txn_id", target=500)
     got = undersample_first_deliveries(df, "txn_id", "ingest_ts", "class", target=500)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_union_aligned_and_distinct(spark):
+    from imbalab.operators.setops import union_aligned, union_distinct
+
+    a = spark.createDataFrame([(1, [1.0, 2.0])], "k int, v array<double>")
+    b = spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.0, 0.0])], "k int, v array<double>")
+    c = spark.createDataFrame([("x",)], "s string")
+    assert union_aligned(a, c).where("s IS NULL").count() == 1 and union_aligned(a, c).count() == 2
+    assert union_distinct(a, b).count() == 2
