@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _literal(value):
+    if isinstance(value, (list, tuple)):
+        return F.array(*[F.lit(v) for v in value])
+    return F.lit(value)
+
+
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     """Keys holding more than ``share`` of the rows (at most ``1 / share`` of them).
 
@@ -32,7 +38,7 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left"
     hot = hot_keys(fact, key, share)
     if not hot:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(*[_literal(v) for v in hot])
     hot_side = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
     cold_side = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
     return hot_side.unionByName(cold_side)

@@ -187,24 +187,38 @@ def slab_candidates(
     return result
 
 
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("id1").orderBy("distCol", "id2")
+def _top_k(pairs: DataFrame, k: int, ties: bool = False) -> DataFrame:
+    order = Window.partitionBy("id1").orderBy("distCol", "id2")
+    if ties:
+        # Every pair whose distance is within the k smallest, ties included.
+        w = Window.partitionBy("id1").orderBy("distCol")
+        return pairs.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") <= k).drop("_rk")
     return (
-        pairs.withColumn("rank", F.row_number().over(w))
+        pairs.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("id1", "id2", F.col("rank").cast("int").alias("rank"), "distCol")
     )
 
 
-def knn_exact(
-    df: DataFrame, key: str, feature: str, dim: int, k: int, slab_rows: int = 2048, seed: int = 11
-) -> DataFrame:
-    """Each row's k nearest other rows (distance > 0), ties by smaller id; exact.
+def _empty_pairs(df: DataFrame, key: str) -> DataFrame:
+    schema = T.StructType(
+        [
+            T.StructField("id1", df.schema[key].dataType),
+            T.StructField("id2", df.schema[key].dataType),
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("distCol", T.DoubleType()),
+        ]
+    )
+    return df.sparkSession.createDataFrame([], schema)
 
-    Returns ``id1, id2, rank, distCol``.  A row with fewer than k other
-    distinct vectors gets all of them.
+
+def _distinct_knn(pts: DataFrame, dim: int, k: int, slab_rows: int, seed: int) -> DataFrame | None:
+    """For each distinct vector, every other vector within its k smallest distances.
+
+    ``pts`` holds distinct vectors ``(_id, _v)``, so every distance between two
+    of them is positive.  Returns ``(id1, id2, distCol)`` with distance ties
+    kept, or ``None`` when there are no vectors.
     """
-    pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v")).persist()
     n_rows = pts.count()
     bounds_src = slab_candidates(pts, k, dim, slab_rows, [seed], n_rows)
     bounds = bounds_src.groupBy("id1").agg(F.count(F.lit(1)).alias("_c"), F.max("distCol").alias("_r"))
@@ -213,17 +227,8 @@ def knn_exact(
     proj = proj.persist()
     ext = proj.agg(F.min("_t1"), F.max("_t1"), F.min("_t2"), F.max("_t2")).first()
     if ext[0] is None:
-        pts.unpersist()
         proj.unpersist()
-        schema = T.StructType(
-            [
-                T.StructField("id1", df.schema[key].dataType),
-                T.StructField("id2", df.schema[key].dataType),
-                T.StructField("rank", T.IntegerType()),
-                T.StructField("distCol", T.DoubleType()),
-            ]
-        )
-        return df.sparkSession.createDataFrame([], schema)
+        return None
     span = max(ext[1] - ext[0], ext[3] - ext[2], 1e-12)
     radius = F.when(F.col("_c") >= k, F.col("_r") * (1 + _EPS) + _EPS).otherwise(F.lit(2 * span + 1.0))
     # Cell width: the median finite radius keeps boxes to a few cells each.
@@ -271,7 +276,43 @@ def knn_exact(
     near = joined.select("id1", "id2", dist.alias("distCol"), "_R").where(
         (F.col("distCol") > 0) & (F.col("distCol") <= F.col("_R"))
     )
-    return _top_k(near.drop("_R"), k)
+    return _top_k(near.drop("_R"), k, ties=True)
+
+
+def knn_exact(
+    df: DataFrame, key: str, feature: str, dim: int, k: int, slab_rows: int = 2048, seed: int = 11
+) -> DataFrame:
+    """Each row's k nearest other rows (distance > 0), ties by smaller id; exact.
+
+    Returns ``id1, id2, rank, distCol``.  A row with fewer than k rows at a
+    positive distance gets all of them.
+
+    Rows sharing a vector share their neighbour list, so the search runs over
+    distinct vectors (a vector repeated in a third of all rows is one point).
+    Each neighbour vector then offers its k smallest row ids (a per-partition
+    group limit), each distinct vector keeps its k best rows by
+    ``(distance, id)``, and the lists are copied to every row of the vector
+    through a join that splits hot vectors into a bounded broadcast.
+    """
+    from imbalab.operators.joins import skew_split_join
+
+    pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
+    vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid")).persist()
+    near = _distinct_knn(vectors.select(F.col("_vid").alias("_id"), "_v"), dim, k, slab_rows, seed)
+    if near is None:
+        vectors.unpersist()
+        return _empty_pairs(df, key)
+    members = skew_split_join(pts, vectors, "_v", how="inner").select("_id", "_vid")
+    first_ids = Window.partitionBy("_vid").orderBy("_id")
+    offered = members.withColumn("_n", F.row_number().over(first_ids)).where(F.col("_n") <= k).drop("_n")
+    rows_of_near = near.join(offered, near["id2"] == offered["_vid"]).select(
+        F.col("id1").alias("_u"), F.col("_id").alias("id2"), "distCol"
+    )
+    w = Window.partitionBy("_u").orderBy("distCol", "id2")
+    lists = rows_of_near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    lists = lists.select(F.col("_u").alias("_vid"), "id2", F.col("rank").cast("int").alias("rank"), "distCol")
+    out = skew_split_join(members, lists, "_vid", how="inner")
+    return out.select(F.col("_id").alias("id1"), "id2", "rank", "distCol")
 
 
 def knn_approx(

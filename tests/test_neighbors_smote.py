@@ -127,3 +127,18 @@ def test_smote_needs_two_classes(golden):
     three = golden.withColumn("label", F.when(F.col("id") == 10, 2).otherwise(F.col("label")))
     with pytest.raises(ValueError):
         smote_oversample(three, ["f1", "f2"], "label", "id").count()
+
+
+def test_knn_exact_with_a_vector_repeated_in_a_third_of_rows(spark):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(120, 4)), 1)
+    x[:40] = x[0]  # one vector held by a third of all rows
+    x[50:53] = x[50]
+    ids = np.arange(500, 620)
+    df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)], "id bigint, v array<double>")
+    got = {}
+    for r in knn_exact(df, "id", "v", 4, k=5, slab_rows=8).collect():
+        got.setdefault(r["id1"], []).append((r["rank"], r["id2"], r["distCol"]))
+    want = _brute(ids, x, 5)
+    assert {a: [b for _, b, _ in sorted(v)] for a, v in got.items()} == want
+    assert all(ranks == list(range(1, len(ranks) + 1)) for ranks in ([r for r, _, _ in sorted(v)] for v in got.values()))
