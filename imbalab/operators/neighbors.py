@@ -294,14 +294,25 @@ def knn_exact(
     ``(distance, id)``, and the lists are copied to every row of the vector
     through a join that splits hot vectors into a bounded broadcast.
     """
-    from imbalab.operators.joins import skew_split_join
-
     pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
     vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid")).persist()
     near = _distinct_knn(vectors.select(F.col("_vid").alias("_id"), "_v"), dim, k, slab_rows, seed)
     if near is None:
         vectors.unpersist()
         return _empty_pairs(df, key)
+    return _expand_to_rows(pts, vectors, near, k)
+
+
+def _expand_to_rows(pts: DataFrame, vectors: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """Turn neighbour lists of distinct vectors into lists of rows.
+
+    Each neighbour vector offers its k smallest row ids (a per-partition group
+    limit), each vector keeps its k best rows by ``(distance, id)``, and the
+    lists reach every row of the vector through a join that splits hot
+    vectors into a bounded broadcast.
+    """
+    from imbalab.operators.joins import skew_split_join
+
     members = skew_split_join(pts, vectors, "_v", how="inner").select("_id", "_vid")
     first_ids = Window.partitionBy("_vid").orderBy("_id")
     offered = members.withColumn("_n", F.row_number().over(first_ids)).where(F.col("_n") <= k).drop("_n")
@@ -318,12 +329,18 @@ def knn_exact(
 def knn_approx(
     df: DataFrame, key: str, feature: str, dim: int, k: int, slab_rows: int = 2048, tables: int = 10, seed: int = 101
 ) -> DataFrame:
-    """Approximate k nearest neighbours from slabs along several random projections.
-
-    Each table is one projection; a row's candidates are its k nearest rows
-    within its slab in any table.  Distances are exact; recall grows with
-    ``tables`` and ``slab_rows``.  Returns ``id1, id2, rank, distCol``.
+    """Approximate k nearest neighbours from cells of several random projections.
+
+    Each table is one random cell layout; a vector's candidates are its k
+    nearest vectors within its cell in any table.  The search runs over
+    distinct vectors and the lists are expanded to rows as in
+    :func:`knn_exact`, so repeated vectors neither crowd out real neighbours
+    nor build a hot cell.  Distances are exact; recall grows with ``tables``
+    and ``slab_rows``.  Returns ``id1, id2, rank, distCol``.
     """
     pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
-    cands = slab_candidates(pts, k, dim, slab_rows, [seed + t for t in range(tables)])
-    return _top_k(cands.dropDuplicates(["id1", "id2"]), k)
+    vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid")).persist()
+    distinct = vectors.select(F.col("_vid").alias("_id"), "_v")
+    cands = slab_candidates(distinct, k, dim, slab_rows, [seed + t for t in range(tables)])
+    near = _top_k(cands.dropDuplicates(["id1", "id2"]), k, ties=True)
+    return _expand_to_rows(pts, vectors, near, k)

@@ -142,3 +142,14 @@ def test_knn_exact_with_a_vector_repeated_in_a_third_of_rows(spark):
     want = _brute(ids, x, 5)
     assert {a: [b for _, b, _ in sorted(v)] for a, v in got.items()} == want
     assert all(ranks == list(range(1, len(ranks) + 1)) for ranks in ([r for r, _, _ in sorted(v)] for v in got.values()))
+
+
+def test_knn_approx_recall_with_repeated_vectors(spark):
+    rng = np.random.default_rng(12)
+    x = np.round(rng.normal(size=(300, 4)), 2)
+    x[:100] = x[0]  # one vector held by a third of all rows
+    ids = np.arange(300)
+    df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)], "id bigint, v array<double>")
+    want = {(a, b) for a, bs in _brute(ids, x, 3).items() for b in bs}
+    got = {(r["id1"], r["id2"]) for r in knn_approx(df, "id", "v", 4, k=3, slab_rows=32, tables=10).collect()}
+    assert len(got & want) / len(want) >= 0.9
