@@ -26,16 +26,20 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     return [r[0] for r in rows if r[0] is not None]
 
 
-def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", share: float = 0.01) -> DataFrame:
+def skew_split_join(
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "left", share: float = 0.01, hot: list | None = None
+) -> DataFrame:
     """Join a large table to another on ``key``, splitting off its hot keys.
 
     Rows of the hot keys (each above ``share`` of ``fact``) join the matching
     ``dim`` rows by broadcast.  There are at most ``1 / share`` hot keys, and
     ``dim`` is unique per key, so the broadcast side is bounded.  The other
     rows use an ordinary shuffle join, so no task receives a hot key's rows
-    as one group.  ``how`` is ``inner`` or ``left``.
+    as one group.  ``how`` is ``inner`` or ``left``.  ``hot`` may pass keys
+    the caller already knows to be hot (at most ``1 / share`` of them).
     """
-    hot = hot_keys(fact, key, share)
+    if hot is None:
+        hot = hot_keys(fact, key, share)
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(*[_literal(v) for v in hot])

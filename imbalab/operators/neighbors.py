@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from imbalab.operators.quantiles import exact_quantiles
 
 _EPS = 1e-9
 
@@ -221,26 +220,23 @@ def _distinct_knn(pts: DataFrame, dim: int, k: int, slab_rows: int, seed: int) -
     """
     n_rows = pts.count()
     bounds_src = slab_candidates(pts, k, dim, slab_rows, [seed], n_rows)
-    bounds = bounds_src.groupBy("id1").agg(F.count(F.lit(1)).alias("_c"), F.max("distCol").alias("_r"))
+    bounds = (
+        bounds_src.groupBy("id1").agg(F.count(F.lit(1)).alias("_c"), F.max("distCol").alias("_r")).persist()
+    )
     d1, d2 = random_directions(dim, 2, seed + 1)
     proj = pts.select("_id", "_v", _dot(F.col("_v"), d1).alias("_t1"), _dot(F.col("_v"), d2).alias("_t2"))
     proj = proj.persist()
     ext = proj.agg(F.min("_t1"), F.max("_t1"), F.min("_t2"), F.max("_t2")).first()
     if ext[0] is None:
         proj.unpersist()
+        bounds.unpersist()
         return None
     span = max(ext[1] - ext[0], ext[3] - ext[2], 1e-12)
     radius = F.when(F.col("_c") >= k, F.col("_r") * (1 + _EPS) + _EPS).otherwise(F.lit(2 * span + 1.0))
-    # Cell width: the median finite radius keeps boxes to a few cells each.
-    finite = bounds.where(F.col("_c") >= k).select(F.lit("all").alias("_g"), F.col("_r").alias("_x"))
-    st = finite.groupBy("_g").agg(
-        F.count("_x").alias("n"), F.lit(0).alias("n_nan"), F.min("_x").alias("lo"), F.max("_x").alias("hi")
-    ).collect()
-    w_cell = span / 8
-    if st and st[0]["n"]:
-        med = exact_quantiles(finite, ["_g"], "_x", st, [0.5]).first()["value"]
-        if med and med > 0:
-            w_cell = med
+    # Cell width: about the median finite radius, so boxes span a few cells.
+    # Any positive width is correct; an approximate median is enough.
+    med = bounds.where(F.col("_c") >= k).agg(F.percentile_approx("_r", 0.5, 1000)).first()[0]
+    w_cell = med if med and med > 0 else span / 8
     w_cell = max(w_cell, span / 4096)
     probes = (
         proj.join(bounds, proj["_id"] == bounds["id1"], "left")
@@ -295,7 +291,7 @@ def knn_exact(
     through a join that splits hot vectors into a bounded broadcast.
     """
     pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
-    vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid")).persist()
+    vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid"), F.count(F.lit(1)).alias("_cnt")).persist()
     near = _distinct_knn(vectors.select(F.col("_vid").alias("_id"), "_v"), dim, k, slab_rows, seed)
     if near is None:
         vectors.unpersist()
@@ -313,7 +309,11 @@ def _expand_to_rows(pts: DataFrame, vectors: DataFrame, near: DataFrame, k: int)
     """
     from imbalab.operators.joins import skew_split_join
 
-    members = skew_split_join(pts, vectors, "_v", how="inner").select("_id", "_vid")
+    # Vectors held by more than 1% of the rows (at most 100 of them).
+    total = vectors.agg(F.sum("_cnt")).first()[0] or 0
+    hot = vectors.where(F.col("_cnt") > F.lit(max(1, total // 100))).select("_v", "_vid").collect()
+    members = skew_split_join(pts, vectors.drop("_cnt"), "_v", how="inner", hot=[r["_v"] for r in hot])
+    members = members.select("_id", "_vid")
     first_ids = Window.partitionBy("_vid").orderBy("_id")
     offered = members.withColumn("_n", F.row_number().over(first_ids)).where(F.col("_n") <= k).drop("_n")
     rows_of_near = near.join(offered, near["id2"] == offered["_vid"]).select(
@@ -322,7 +322,7 @@ def _expand_to_rows(pts: DataFrame, vectors: DataFrame, near: DataFrame, k: int)
     w = Window.partitionBy("_u").orderBy("distCol", "id2")
     lists = rows_of_near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     lists = lists.select(F.col("_u").alias("_vid"), "id2", F.col("rank").cast("int").alias("rank"), "distCol")
-    out = skew_split_join(members, lists, "_vid", how="inner")
+    out = skew_split_join(members, lists, "_vid", how="inner", hot=[r["_vid"] for r in hot])
     return out.select(F.col("_id").alias("id1"), "id2", "rank", "distCol")
 
 
@@ -339,7 +339,7 @@ def knn_approx(
     and ``slab_rows``.  Returns ``id1, id2, rank, distCol``.
     """
     pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
-    vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid")).persist()
+    vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid"), F.count(F.lit(1)).alias("_cnt")).persist()
     distinct = vectors.select(F.col("_vid").alias("_id"), "_v")
     cands = slab_candidates(distinct, k, dim, slab_rows, [seed + t for t in range(tables)])
     near = _top_k(cands.dropDuplicates(["id1", "id2"]), k, ties=True)
