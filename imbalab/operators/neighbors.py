@@ -18,9 +18,10 @@ pairs of rows:
    exceeds the distance.  The exact distance and a per-row top-k (which
    Spark turns into a group limit before the shuffle) finish the job.
 
-Rows whose slab offers fewer than k candidates get an unbounded box and are
-compared with every cell; that happens only for tiny inputs or heavily
-repeated vectors.
+Both stages run over distinct vectors: rows that share a vector share their
+neighbours, so repeated vectors never crowd a cell, and the per-vector lists
+are copied back to rows afterwards.  A vector whose cell offers fewer than k
+candidates gets an unbounded box; that happens only for tiny inputs.
 """
 
 from __future__ import annotations
