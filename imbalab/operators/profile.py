@@ -117,6 +117,26 @@ def _numeric_value(df: DataFrame, c: str) -> tuple[Column, Column]:
     return x, x.isNull() | F.isnan(x)
 
 
+def metrics_to_rows(
+    wide: DataFrame,
+    variables: Sequence[str],
+    metrics: Sequence[str],
+    column_of: Callable[[str, str], str] = lambda metric, variable: f"{metric}__{variable}",
+) -> DataFrame:
+    """Reshape one wide row of (metric, variable) results into one row per variable.
+
+    ``wide`` holds a column ``column_of(metric, variable)`` for every pair.  The
+    result has ``variableName`` and one column per metric, built with a
+    single ``inline`` of one struct per variable, so the wide row is read once
+    whatever the number of variables.
+    """
+    structs = [
+        F.struct(F.lit(v).alias("variableName"), *[F.col(column_of(m, v)).alias(m) for m in metrics])
+        for v in variables
+    ]
+    return wide.select(F.inline(F.array(*structs)))
+
+
 def unpivot_numeric(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """Long view ``(group_cols..., variableName, _x, _miss)`` of numeric columns."""
     structs = []

@@ -139,3 +139,11 @@ def test_approx_quartiles_within_rank_error(spark):
         target = max(1, math.ceil(p * n))
         rank = ordered.index(row[name]) + 1
         assert abs(rank - target) <= 0.001 * n
+
+
+def test_metrics_to_rows_reshapes_a_wide_aggregate(xyk):
+    from imbalab.operators.profile import metrics_to_rows
+
+    wide = xyk.agg(*[f(c).alias(f"{n}__{c}") for c in ("x", "y") for n, f in (("min", F.min), ("max", F.max))])
+    rows = {r["variableName"]: (r["min"], r["max"]) for r in metrics_to_rows(wide, ["x", "y"], ["min", "max"]).collect()}
+    assert rows == {"x": (1.0, 10.0), "y": (1.0, 7.0)}
