@@ -16,7 +16,7 @@ from imbalab.operators.profile import (
     profile_discrete,
     profile_table,
 )
-from imbalab.plans.oracle_sql import duck_continuous_profile, duck_dedupe
+from imbalab.plans.oracle_sql import duck_bround3, duck_continuous_profile, duck_dedupe
 from imbalab.sources.tables import read_table
 
 TXN_DISCRETE = ["class", "channel"]
@@ -170,3 +170,30 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -
 def approx_quartiles_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of the features over all stored transactions."""
     return approx_quartiles(read_table(spark, base_dir, "card_txn"), FEATURES_TXN)
+FREQUENCY_TABLE_CARDHOLDER_SQL = f"""
+WITH long AS (
+  SELECT variable, value FROM (SELECT issuer_country, segment, age_band FROM cardholder)
+  UNPIVOT INCLUDE NULLS (value FOR variable IN (issuer_country, segment, age_band))
+),
+c AS (SELECT variable, value, count(*) AS n FROM long GROUP BY ALL),
+t AS (SELECT variable, sum(n) AS total FROM c GROUP BY variable)
+SELECT variable, value AS Category, n AS CountDiscrete, {duck_bround3('n / total')} AS Frequencies,
+  CASE WHEN value IS NULL OR value = 'NaN' OR value = ' ' THEN n ELSE 0 END AS NumMissVals,
+  CASE WHEN value IS NULL THEN 'Null_Values' WHEN value = 'NaN' THEN 'NaN_Values' WHEN value = ' ' THEN 'Empty_Values'
+       ELSE value END AS CategoryChange
+FROM c JOIN t USING (variable)
+"""
+CUSTOM_CONTINUOUS_METRIC_TXN_SQL = f"""
+WITH long AS (
+  SELECT variableName, CAST(x AS DOUBLE) AS x
+  FROM (SELECT {", ".join(FEATURES_TXN)} FROM card_txn) UNPIVOT INCLUDE NULLS (x FOR variableName IN ({", ".join(FEATURES_TXN)}))
+),
+m AS (
+  SELECT variableName, count(x) AS cnt, avg(x) AS mean, avg(x) AS mu, count(*) FILTER (WHERE x = 0) AS zeros
+  FROM long GROUP BY variableName
+),
+d AS (SELECT variableName, sqrt(avg(power(x - mu, 2))) AS sd FROM long JOIN m USING (variableName) GROUP BY variableName)
+SELECT variableName, cnt AS count, {duck_bround3('mean')} AS mean, {duck_bround3('sd')} AS stddevPop,
+  zeros AS zeroCount, 'Continuous' AS _metricType_
+FROM m JOIN d USING (variableName)
+"""
