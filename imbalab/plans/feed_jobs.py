@@ -111,3 +111,29 @@ SELECT file_name, line_no, reason IS NULL AS valid, reason, """
     + f", CASE WHEN reason IS NULL THEN CAST({_duck_pick('Class')} AS INTEGER) END AS Class FROM r"
 )
 FEED_VALIDATE_QUARANTINE_SQL = FEED_VALIDATED_SQL
+FEED_HEADER_CHECK_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line, lag(line) OVER (PARTITION BY file_name ORDER BY line_no) AS prev,
+    first_value(line) OVER (PARTITION BY file_name ORDER BY line_no) AS hdr
+  FROM card_feed_line
+),
+h AS (
+  SELECT file_name, list_transform(string_split(line, ','), lambda f: CASE WHEN length(f) >= 2 AND
+    starts_with(f, '"') AND ends_with(f, '"') THEN f[2:-2] ELSE f END) AS names
+  FROM card_feed_line WHERE line_no = 1
+),
+c AS (
+  SELECT file_name, count(*) AS n_lines,
+    count(*) FILTER (WHERE line_no > 1 AND length(line) = 0) AS empty_lines,
+    count(*) FILTER (WHERE line_no > 1 AND length(line) > 0 AND line = hdr) AS repeated_headers,
+    count(*) FILTER (WHERE line_no > 1 AND length(line) > 0 AND line <> hdr) AS data_lines,
+    count(*) FILTER (WHERE length(line) > 0 AND line = prev) AS repeated_lines
+  FROM l GROUP BY file_name
+),
+v AS (SELECT file_name, count(*) FILTER (WHERE NOT valid) AS invalid_lines FROM ({FEED_VALIDATED_SQL}) GROUP BY file_name)
+SELECT file_name, n_lines, CAST(len(names) AS INTEGER) AS header_fields,
+  coalesce(names[1:{len(FEED_COLUMNS)}] = {"[" + ", ".join(f"'{c}'" for c in FEED_COLUMNS) + "]"}, false) AS header_ok,
+  array_to_string(names[{len(FEED_COLUMNS) + 1}:], ',') AS extra_columns,
+  empty_lines, repeated_headers, data_lines, coalesce(invalid_lines, 0) AS invalid_lines, repeated_lines
+FROM c JOIN h USING (file_name) LEFT JOIN v USING (file_name)
+"""
