@@ -152,12 +152,17 @@ def corr_pairs_indexed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     both = merged.join(other, (merged["i"] == other["_i"]) & (merged["j"] == other["_j"]))
     s = F.col("s")
+    raw = F.try_divide(s["c"], F.sqrt(s["m2x"] * s["m2y"]))
     r = (
         F.when(F.col("nan") > 0, F.lit(float("nan")))
         .when((s["n"] < 2) | (F.col("lox") == F.col("hix")) | (F.col("loy") == F.col("hiy")), F.lit(None))
-        .otherwise(F.try_divide(s["c"], F.sqrt(s["m2x"] * s["m2y"])))
+        .when(F.col("i") == F.col("j"), F.lit(1.0))
+        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
     )
-    return both.select("i", "j", r.cast("double").alias("r"))
+    # The upper triangle is computed once and mirrored, so r(a, b) == r(b, a) exactly.
+    upper = both.where(F.col("i") <= F.col("j")).select("i", "j", r.cast("double").alias("r"))
+    lower = upper.where(F.col("i") < F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
+    return upper.unionByName(lower)
 
 
 def _names(cols: list[str], idx: str) -> Column:
