@@ -97,8 +97,8 @@ def fit_languages(docs: DataFrame, max_rows: int = 400) -> LanguageModel:
     key = docs.schema["doc_id"].dataType.simpleString()
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(describe, f"doc_id {key}, lang string, bits binary").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
-    bits = np.frombuffer(b"".join(sample.column("bits").to_pylist()), np.uint8).reshape(sample.num_rows, -1)
-    found = np.unpackbits(bits, axis=1).astype(np.float32) if len(bits) else np.zeros((0, 1 << PLACES_BITS), np.float32)
+    bits = np.frombuffer(b"".join(sample.column("bits").to_pylist()), np.uint8).reshape(sample.num_rows, (1 << PLACES_BITS) // 8)
+    found = np.unpackbits(bits, axis=1).astype(np.float32)
     return fit_landmarks(found, np.array(sample.column("lang").to_pylist(), object))
 
 

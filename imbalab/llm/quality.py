@@ -88,8 +88,10 @@ class ByteNetwork:
         to_pooled = error[:, None] * w["out"]
         hidden = len(w["chunk_bias"])
         text = np.repeat(np.arange(len(starts)), f["sizes"])
+        # Neighbouring chunks often share their strongest responses and tie; they share the gradient.
         top = f["rating"] == f["pooled"][text, :hidden]
-        to_rating = np.where(top, to_pooled[text, :hidden], 0) + to_pooled[text, hidden:] / f["sizes"][text, None]
+        top = top / np.add.reduceat(top, starts)[text]
+        to_rating = top * to_pooled[text, :hidden] + to_pooled[text, hidden:] / f["sizes"][text, None]
         to_rating = to_rating * (f["rating"] > 0)
         to_chunk = (to_rating @ w["chunk"].T) * (1 - f["level"] ** 2)
         from_next = strongest[f["following"]] > strongest

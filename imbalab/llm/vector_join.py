@@ -145,11 +145,13 @@ def join_near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str =
         unit = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
         own, others = np.flatnonzero(home), np.flatnonzero(~home)
         h, v = _cell_links(unit[own], ids[own], unit[others], ids[others], key[1].as_py(), cosine)
-        links = np.bincount(h, weights=copies[others[v]], minlength=len(own)).astype(int)
         distinct, place = np.unique(ids, return_inverse=True)
-        roots = distinct[first_linked(len(distinct), place[own[h]], place[others[v]])]
-        some = np.flatnonzero(links)
-        return pa.table({"node": ids[own[some]], "links": links[some], "root": roots[place[own[some]]]})
+        a, b = place[own[h]], place[others[v]]
+        links = np.bincount(a, weights=copies[others[v]], minlength=len(distinct)).astype(int)
+        roots = distinct[first_linked(len(distinct), a, b)]
+        # Visitors too: their own cell may not show what ties them to the others here.
+        some = np.union1d(a, b)
+        return pa.table({"node": distinct[some], "links": links[some], "root": roots[some]})
 
     linked = staged(gathered.groupBy(*CELL, "h", "v").applyInArrow(compare, "node long, links long, root long"), "vector-links")
     roots = nodes.join(components(linked.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left").withColumn("root", F.coalesce("root", "node"))
