@@ -42,31 +42,43 @@ def segments(text: str) -> tuple[str, list[str]]:
     return first, rest
 
 
+#: A mark that ends a segment after a letter up to U+00FF is a token of its own, so both parts can be looked up apart.
+_MARKS = frozenset(".,;:!?")
+
+
 class SegmentCache(Generic[T]):
     """Values of segments, computed for many new segments at a time.
 
-    ``compute`` maps a list of strings to the list of their values.  At most
-    ``limit`` values are remembered between texts.
+    ``compute`` maps a list of strings to the list of their values, and
+    ``combine`` joins the values of neighbouring strings.  Values not asked for
+    again are forgotten once ``limit`` others have been.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[T]], limit: int = 500_000):
-        self._compute, self._limit, self._known = compute, limit, {}
+    def __init__(self, compute: Callable[[list[str]], list[T]], combine: Callable[[Iterable[T]], T], limit: int = 300_000):
+        self._compute, self._combine, self._limit = compute, combine, limit
+        self._marks = dict(zip(sorted(_MARKS), compute(sorted(_MARKS)), strict=True))
+        self._recent, self._older = {}, {}
 
     def _values(self, texts: list[str]) -> list[list[T]]:
         """For each text the values of its segments in order."""
         split = [segments(t) for t in texts]
-        every = set().union(*(rest for _, rest in split))
-        new = every.difference(self._known)
-        if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = every
-        new = list(new)
+        recent, older = self._recent, self._older
+        if len(recent) > self._limit:
+            self._recent, self._older = recent, older = {}, recent
+        new = set().union(*(rest for _, rest in split)).difference(recent)
+        marked = {s for s in new if s[-1:] in _MARKS and s[-2:-1].isalpha() and s[-2] < "\u0100"}
+        new = (new - marked).union(s[:-1] for s in marked).difference(recent)
+        known = new.intersection(older)
+        recent.update((s, older[s]) for s in known)
+        new = list(new - known)
         found = self._compute([first for first, _ in split] + [" " + s for s in new])
-        self._known.update(zip(new, found[len(split) :], strict=True))
-        return [[head, *map(self._known.__getitem__, rest)] for head, (_, rest) in zip(found, split, strict=False)]
+        recent.update(zip(new, found[len(split) :], strict=True))
+        recent.update([(s, self._combine((recent[s[:-1]], self._marks[s[-1]]))) for s in marked])
+        return [[head, *map(recent.__getitem__, rest)] for head, (_, rest) in zip(found, split, strict=False)]
 
-    def combined(self, texts: Iterable[str], combine: Callable[[Iterable[T]], T]) -> Iterator[T]:
-        """``combine`` of the segment values of each text, such as their sum or concatenation."""
+    def combined(self, texts: Iterable[str]) -> Iterator[T]:
+        """The combined value of each text."""
+        combine = self._combine
         group, size = [], 0
         for text in texts:
             if size + len(text) > WINDOW:

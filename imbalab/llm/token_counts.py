@@ -19,23 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from imbalab.llm.byte_level import WORDS, byte_symbols, is_byte_level
 from imbalab.llm.segments import SegmentCache
 
-#: How byte-level BPE splits a text into words; the pattern is part of the tokenizer format.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take
-    the characters from U+0100 on, in byte order.
-    """
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in shown else next(spare)) for b in range(256)]
-
-
 def count_joins(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many joins turn ``symbols`` into tokens."""
     n = len(symbols)
@@ -69,15 +55,14 @@ class TokenCounter:
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
-        splitter = spec["pre_tokenizer"] or {}
-        if spec["model"]["type"] != "BPE" or splitter.get("type") != "ByteLevel" or spec["normalizer"]:
+        if not is_byte_level(spec):
             raise ValueError("a byte-level BPE tokenizer without normalizer is needed")
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self._ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
         self._symbols = byte_symbols()
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self._cache = SegmentCache(lambda parts: [self._count_segment(p) for p in parts])
+        self._cache = SegmentCache(lambda parts: [self._count_segment(p) for p in parts], sum)
 
     def _count_segment(self, segment: str) -> int:
         if self._special is None or not (found := self._special.findall(segment)):
@@ -90,7 +75,7 @@ class TokenCounter:
 
     def count(self, texts: Iterable[str]) -> Iterator[int]:
         """The number of tokens of each text."""
-        return self._cache.combined(texts, sum)
+        return self._cache.combined(texts)
 
 
 @lru_cache(maxsize=2)

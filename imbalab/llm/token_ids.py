@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
+from imbalab.llm.byte_level import WORDS, byte_symbols, is_byte_level
 from imbalab.llm.segments import SegmentCache
 
 
@@ -17,7 +21,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._cache = SegmentCache(self._encode_segments)
+        self._cache = SegmentCache(self._encode_segments, b"".join)
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
 
     def _encode_segments(self, parts: list[str]) -> list[bytes]:
@@ -32,11 +36,39 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text; none for an empty one."""
-        return self._cache.combined(texts, b"".join)
+        return self._cache.combined(texts)
+
+
+class ByteLevelEncoder:
+    """The same for a byte-level BPE file, by a faster library with its vocabulary."""
+
+    #: One word of so many characters is left to the tokenizers library, which takes such words better.
+    _LONG_WORD = re.compile(r"\S{2000}|\s{2000}")
+
+    def __init__(self, tokenizer_file: str, spec: dict):
+        self._file = tokenizer_file
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte = {s: bytes([b]) for b, s in enumerate(byte_symbols())}
+        ranks = {b"".join(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
+        self.vocabulary_size = self._encoding.n_vocab
+
+    @cached_property
+    def _whole(self) -> TextEncoder:
+        return TextEncoder(self._file)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for text in texts:
+            if self._LONG_WORD.search(text):
+                yield from self._whole.encode([text])
+            else:
+                yield self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> TextEncoder:
+def encoder(tokenizer_file: str) -> TextEncoder | ByteLevelEncoder:
     """The encoder of this Python worker for a file; one thread, since Spark runs a task per core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = json.load(f)
+    return ByteLevelEncoder(tokenizer_file, spec) if is_byte_level(spec) else TextEncoder(tokenizer_file)

@@ -13,7 +13,7 @@ from imbalab.llm import segments
 from imbalab.llm.packing import pack_documents, pack_sizes
 from imbalab.llm.token_counts import TokenCounter, count_tokens
 from imbalab.llm.token_files import read_token_files, write_token_files
-from imbalab.llm.token_ids import TextEncoder
+from imbalab.llm.token_ids import TextEncoder, encoder
 
 PIECES = [*" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　​abcDEF 019!?.,'\"éßΣς́한日🙂٣½", "'s", " <|endoftext|>", "  ", "\n\n"]
 
@@ -29,6 +29,7 @@ def test_segment_ids_equal_ids_of_the_whole_text(name, texts, tokenizer_dir, mon
     path = os.path.join(tokenizer_dir, name)
     want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(i, "<u4").tolist() for i in TextEncoder(path).encode(texts)] == want
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder(path).encode([*texts, "x" * 3000 + " y"])][:-1] == want
     monkeypatch.setattr(segments, "WINDOW", 7)
     assert [np.frombuffer(i, "<u4").tolist() for i in TextEncoder(path).encode(texts)] == want
 
