@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from imbalab.llm.staging import landed, staged
 from imbalab.sources.workspace import fresh_dir
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Session settings while the stream runs: state on disk, without space reserved ahead in each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -35,13 +38,15 @@ def seen_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over landed rows; its state as ``digest``, ``first`` (``doc_id``, ``row``) and ``n``."""
     rows = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
     state = rows.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"), F.count("*").alias("n"))
-    checkpoint, before = fresh_dir(spark, "dedup-state"), spark.conf.get(STORE, None)
-    spark.conf.set(STORE, DISK_STORE)
+    checkpoint, before = fresh_dir(spark, "dedup-state"), {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for k, v in STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         state.writeStream.format("noop").outputMode("update").trigger(availableNow=True).option("checkpointLocation", checkpoint).start().awaitTermination()
         stored = spark.read.format("statestore").load(checkpoint)
     finally:
-        spark.conf.set(STORE, before) if before else spark.conf.unset(STORE)
+        for k, v in before.items():
+            spark.conf.set(k, v) if v else spark.conf.unset(k)
     return stored.select("key.digest", F.col("value")[stored.schema["value"].dataType.names[0]].alias("first"), F.col("value.count").alias("n"))
 
 
