@@ -136,7 +136,7 @@ def corr_pairs_indexed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if missing:
         raise ValueError(f"unknown columns for correlation: {missing}")
     d = len(cols)
-    narrow = df.select(*[F.col(c).cast("double").alias(f"_c{k}") for k, c in enumerate(cols)])
+    narrow = df.select(*[F.col(f"`{c}`").cast("double").alias(f"_c{k}") for k, c in enumerate(cols)])
     parts = narrow.mapInArrow(_partition_moments(d), _STAT_SCHEMA)
     zero = F.struct(*[F.lit(0.0).alias(k) for k in ("n", "mx", "my", "m2x", "m2y", "c")])
     merged = parts.groupBy("i", "j").agg(

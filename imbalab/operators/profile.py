@@ -108,7 +108,7 @@ def select_existing(df: DataFrame, wanted: Sequence[str]) -> list[str]:
 def _numeric_value(df: DataFrame, c: str) -> tuple[Column, Column]:
     """(value as double, missing predicate) for one column, chosen by its type."""
     dtype = df.schema[c].dataType
-    col = F.col(c)
+    col = F.col(f"`{c}`")
     if isinstance(dtype, T.StringType):
         x = F.expr(f"try_cast(`{c}` AS DOUBLE)")
         missing = col.isNull() | (col == F.lit("")) | (col == F.lit(" ")) | (x.isNotNull() & F.isnan(x))

@@ -138,7 +138,7 @@ def cardholder_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from imbalab.sources.sinks import write_parquet_replace
     from imbalab.sources.workspace import job_dir
 
-    return write_parquet_replace(cardholder_profile(spark, base_dir), f"{job_dir(spark, 'cardholder-profile')}")
+    return write_parquet_replace(cardholder_profile(spark, base_dir), job_dir(spark, "cardholder-profile", base_dir))
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:

@@ -59,7 +59,7 @@ def feed_profile(validated: DataFrame) -> DataFrame:
 
 def feed_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine invalid feed lines, profile the undersampled valid rows and save the profile."""
-    out = job_dir(spark, "feed-profile")
+    out = job_dir(spark, "feed-profile", base_dir)
     validated = ingest_feed(spark, base_dir, out)
     return write_parquet_replace(feed_profile(validated), f"{out}/profile")
 

@@ -26,7 +26,7 @@ def fraud_profile(spark: SparkSession, base_dir: str, undersampled: DataFrame |
 
 def fraud_profile_job(spark: SparkSession, base_dir: str, undersampled: DataFrame | None = None) -> DataFrame:
     """Undersample, profile and save the profile, replacing the previous result."""
-    return write_parquet_replace(fraud_profile(spark, base_dir, undersampled), job_dir(spark, "fraud-profile"))
+    return write_parquet_replace(fraud_profile(spark, base_dir, undersampled), job_dir(spark, "fraud-profile", base_dir))
 
 
 def fraud_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def fraud_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     from imbalab.plans.boost_jobs import fraud_boost_predictions
     from imbalab.plans.neighbour_jobs import first_neighbour_pairs, oversample_rows
 
-    under = write_parquet_replace(undersampled_transactions(spark, base_dir), job_dir(spark, "fraud-undersampled"))
+    under = write_parquet_replace(undersampled_transactions(spark, base_dir), job_dir(spark, "fraud-undersampled", base_dir))
     steps = [("undersampled_rows", float(under.count()))]
     profile = fraud_profile_job(spark, base_dir, under)
     steps.append(("profile_rows_saved", float(profile.count())))

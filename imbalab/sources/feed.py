@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 FEED_COLUMNS = ["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount", "Class"]
 FEED_NUMERIC = FEED_COLUMNS[:-1]
 # A decimal number: optional sign, digits with optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _strip_quotes(f: Column) -> Column:
@@ -107,7 +107,7 @@ def validate_feed(lines: DataFrame) -> DataFrame:
     )
     typed = checked.withColumn(
         "_num",
-        F.when(F.col("valid"), F.transform(F.slice("_vals", 1, k), lambda v: v.cast("double"))),
+        F.when(F.col("valid"), F.transform(F.slice("_vals", 1, k), lambda v: v.try_cast("double"))),
     )
     return typed.select(
         "file_name",
@@ -132,7 +132,7 @@ def header_check(lines: DataFrame, validated: DataFrame | None = None) -> DataFr
         "file_name",
         F.size("_names").alias("header_fields"),
         (F.slice("_names", 1, len(FEED_COLUMNS)) == expected).alias("header_ok"),
-        F.array_join(F.slice(F.col("_names"), len(FEED_COLUMNS) + 1, 1 << 20), ",").alias("extra_columns"),
+        F.array_join(F.slice(F.col("_names"), F.lit(len(FEED_COLUMNS) + 1), F.size("_names")), ",").alias("extra_columns"),
     )
     prev = lines.select(
         "file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("_prev")

@@ -1,12 +1,13 @@
 """Where jobs write intermediate and result tables.
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
-(a shared file system on a cluster).  Only when the session has none, as in a
-local test, a fresh local folder is created and set.
+(a shared file system on a cluster).  Only in local mode, where all tasks share
+the machine's disk, a fresh local folder is made and set if there is none.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -14,9 +15,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only when unset."""
+    """The session's checkpoint folder; on a cluster it must be set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="imbalab-checkpoints-")
         sc.setCheckpointDir(current)
@@ -30,6 +33,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/imbalab-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for one job's results; a rerun writes to the same place."""
-    return f"{checkpoint_root(spark)}/imbalab-jobs/{name}"
+def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A stable folder for one job's results over one folder of tables; a rerun writes to the same place."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/imbalab-jobs/{name}-{source}"

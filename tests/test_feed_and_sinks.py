@@ -97,3 +97,19 @@ def test_tsv_append_round_trip_keeps_blanks_nulls_and_maps(spark, scratch_dir):
     assert back.count() == 6
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect() * 2))
     assert back.where(F.col("variableName") == "").count() == 2 and back.where(F.col("variableName") == " ").count() == 2
+
+
+def test_number_before_a_line_terminator_is_quarantined(spark):
+    from imbalab.sources.feed import FEED_COLUMNS, validate_feed
+
+    # Made-up line: the first component ends with a next-line character.
+    values = ["0", "1.5\x85", *["0.1"] * 28, '"0"']
+    rows = [("f", 1, ",".join(f'"{c}"' for c in FEED_COLUMNS)), ("f", 2, ",".join(values))]
+    got = validate_feed(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()
+    assert [(r.valid, r.reason) for r in got] == [(False, "bad_number")]
+
+
+def test_jobs_over_two_folders_keep_apart(spark):
+    from imbalab.sources.workspace import job_dir
+
+    assert job_dir(spark, "profile", "/a/x") == job_dir(spark, "profile", "/a/x/") != job_dir(spark, "profile", "/a/y")
