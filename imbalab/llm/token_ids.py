@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
@@ -21,10 +22,26 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model = self._tokenizer.model
+        spec = json.loads(self._tokenizer.to_str())
+        # Then a word of ASCII letters is one entry of the model in lower case, whatever stands around it.
+        self._lower_words = bool(spec["model"].get("end_of_word_suffix")) and {"type": "Lowercase"} in (spec["normalizer"] or {}).get("normalizers", [])
         self._cache = SegmentCache(self._encode_segments, b"".join)
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
 
     def _encode_segments(self, parts: list[str]) -> list[bytes]:
+        if not self._lower_words:
+            return self._encode_any(parts)
+        words = [p.lstrip(" ") for p in parts]
+        plain = [w.isascii() and w.isalpha() for w in words]
+        others = iter(self._encode_any([p for p, simple in zip(parts, plain, strict=True) if not simple]))
+        return [self._encode_word(w.lower()) if simple else next(others) for w, simple in zip(words, plain, strict=True)]
+
+    def _encode_word(self, word: str) -> bytes:
+        ids = [t.id for t in self._model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_any(self, parts: list[str]) -> list[bytes]:
         found = []
         for i in range(0, len(parts), 10_000):
             many = parts[i : i + 10_000]
