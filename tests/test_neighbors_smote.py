@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from imbalab.operators import pairs as pairs_mod
 from imbalab.operators.neighbors import (
     assemble_features,
     disassemble_features,
@@ -62,18 +61,33 @@ def test_similarity_join_is_exact_and_symmetric(cloud):
     assert got == want and all((b, a) in got for a, b in got)
 
 
-@pytest.mark.parametrize("small_cut", [10_000, 3])
-def test_global_pairs_match_sorted_brute_force(cloud, monkeypatch, small_cut):
-    monkeypatch.setattr(pairs_mod, "SMALL_CUT", small_cut)
-    df, ids, x = cloud
-    n = 250
-    got = [(r["id1"], r["id2"]) for r in nearest_pairs_global(df, "id", "v", 5, n).collect()]
-    allp = []
+def _first_pairs(ids, x, n):
+    found = []
     for i in range(len(ids)):
         d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
-        allp += [(ids[i], float(d[j]), ids[j]) for j in range(len(ids)) if d[j] > 0]
-    want = [(a, b) for a, _, b in sorted(allp)[:n]]
-    assert sorted(got) == sorted(want)
+        found += [(ids[i], float(d[j]), ids[j]) for j in range(len(ids)) if d[j] > 0]
+    return sorted((a, b) for a, _, b in sorted(found)[:n])
+
+
+def _global_pairs(df, dim, n, **options):
+    return sorted((r["id1"], r["id2"]) for r in nearest_pairs_global(df, "id", "v", dim, n, **options).collect())
+
+
+def test_global_pairs_match_sorted_brute_force(cloud):
+    df, ids, x = cloud
+    assert _global_pairs(df, 5, 250) == _first_pairs(ids, x, 250)
+
+
+@pytest.mark.parametrize("kind", ["string", "bigint"])
+def test_global_pairs_when_nearly_all_rows_share_a_vector(spark, kind):
+    ids = [f"row-{i:03d}" if kind == "string" else 2**60 + i for i in range(300)]
+    x = np.ones((300, 2))
+    x[[7, 150]] = [[2.0, 1.0], [1.0, 4.0]]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x, strict=True)], f"id {kind}, v array<double>")
+    for n in (5, 450, 2_000):
+        assert _global_pairs(df, 2, n) == _first_pairs(ids, x, n)
+    with pytest.raises(ValueError, match="2000 pairs"):
+        nearest_pairs_global(df, "id", "v", 2, 2_000, strict=True)
 
 
 def test_lsh_hash_buckets(cloud):
