@@ -24,10 +24,11 @@ each pass, so later passes read a shrinking band instead of the source.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,12 @@ MAX_BRACKETS = 200_000
 SMALL_BAND = 200_000
 
 
+def _finite(x: Column) -> Column:
+    """``x`` with infinities moved to the largest numbers, so that widths can be computed."""
+    largest = F.lit(sys.float_info.max)
+    return F.greatest(-largest, F.least(largest, x))
+
+
 def target_rank(p: float, n: int) -> int:
     """Rank of the p-quantile among n sorted values: max(1, ceil(p * n))."""
     return max(1, math.ceil(p * n - 1e-12))
@@ -96,8 +103,8 @@ def exact_quantiles(
         else:
             joined = cur.join(F.broadcast(brackets.select("_qid", "_lo", "_hi")), on="_qid")
         joined = joined.where(F.col("_x").between(F.col("_lo"), F.col("_hi"))).select("_qid", "_x", "_lo", "_hi")
-        half_width = F.col("_hi") * 0.5 - F.col("_lo") * 0.5
-        frac = F.try_divide(F.col("_x") * 0.5 - F.col("_lo") * 0.5, half_width)
+        x, lo, hi = (_finite(F.col(c)) * 0.5 for c in ("_x", "_lo", "_hi"))
+        frac = F.try_divide(x - lo, hi - lo)
         bucket = (
             F.when(F.col("_x") >= F.col("_hi"), F.lit(bins - 1))
             .otherwise(F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.coalesce(F.floor(frac * bins), F.lit(0)))))

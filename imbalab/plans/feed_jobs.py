@@ -10,7 +10,7 @@ from imbalab.operators.sampling import undersample_majority
 from imbalab.sources.feed import FEED_COLUMNS, header_check, read_feed_strings, validate_feed, write_validated
 from imbalab.sources.sinks import write_parquet_replace
 from imbalab.sources.tables import read_table
-from imbalab.sources.workspace import fresh_dir, job_dir
+from imbalab.sources.workspace import job_dir
 
 
 def feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def ingest_feed(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     Returns the validated rows.  Rerunning over the same files replaces their
     partitions, so no line is written twice.
     """
-    validated = feed_validated(spark, base_dir).persist()
+    validated = validate_feed(feed_lines(spark, base_dir), with_line=True).persist()
     write_validated(validated, out_dir)
-    return validated
+    return validated.drop("line")
 
 
 def feed_validate_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate the feed, writing typed rows and the quarantine to a fresh folder."""
-    return ingest_feed(spark, base_dir, fresh_dir(spark, "feed"))
+    """Validate the feed, writing typed rows and the quarantine to this input's own folder."""
+    return ingest_feed(spark, base_dir, job_dir(spark, "feed", base_dir))
 
 
 def feed_header_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 # Columns of a feed record, in header order.
 FEED_COLUMNS = ["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount", "Class"]
 FEED_NUMERIC = FEED_COLUMNS[:-1]
+# Schema of validated rows, for reading them back from storage.
+VALIDATED_SCHEMA = (
+    "file_name string, line_no bigint, valid boolean, reason string, "
+    + ", ".join(f"{c} double" for c in FEED_NUMERIC)
+    + ", Class int"
+)
 # A decimal number: optional sign, digits with optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
@@ -82,14 +88,14 @@ def read_feed_strings(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -
     )
 
 
-def validate_feed(lines: DataFrame) -> DataFrame:
+def validate_feed(lines: DataFrame, with_line: bool = False) -> DataFrame:
     """Typed transaction rows plus a validity flag and the first failing reason.
 
     Fields are stripped of surrounding blanks and then of one quote pair.  A
     line is valid when its field count equals its header's, each of Time,
     V1..V28 and Amount is empty, ``NaN`` or a decimal number, and Class is
     0 or 1.  Reasons: ``field_count``, ``bad_number``, ``bad_class``.
-    Invalid rows carry null values.
+    Invalid rows carry null values.  ``with_line`` adds the text as ``line``.
     """
     data = _data_lines(lines, FEED_COLUMNS, trimmed=True)
     k = len(FEED_NUMERIC)
@@ -102,7 +108,7 @@ def validate_feed(lines: DataFrame) -> DataFrame:
         .when(~ok_numbers, F.lit("bad_number"))
         .when(~ok_class, F.lit("bad_class"))
     )
-    checked = data.select("file_name", "line_no", "_vals", reason.alias("reason")).withColumn(
+    checked = data.select("file_name", "line_no", "line", "_vals", reason.alias("reason")).withColumn(
         "valid", F.col("reason").isNull()
     )
     typed = checked.withColumn(
@@ -116,6 +122,7 @@ def validate_feed(lines: DataFrame) -> DataFrame:
         "reason",
         *[F.element_at("_num", i + 1).alias(c) for i, c in enumerate(FEED_NUMERIC)],
         F.when(F.col("valid"), F.element_at("_vals", k + 1).cast("int")).alias("Class"),
+        *(["line"] if with_line else []),
     )
 
 
@@ -176,7 +183,8 @@ def write_validated(validated: DataFrame, out_dir: str) -> tuple[str, str]:
 
     Both are partitioned by ``file_name`` and written with dynamic partition
     overwrite, so rerunning over the same files replaces their partitions and
-    never adds a line twice.  ``validated`` is persisted and reused.
+    never adds a line twice.  ``validated`` needs the column ``line``, which
+    the quarantine keeps; it is persisted and reused.
     """
     good = f"{out_dir.rstrip('/')}/transactions"
     bad = f"{out_dir.rstrip('/')}/quarantine"
@@ -185,7 +193,7 @@ def write_validated(validated: DataFrame, out_dir: str) -> tuple[str, str]:
     validated = validated.persist()
     (
         validated.where("valid")
-        .drop("valid", "reason")
+        .drop("valid", "reason", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
@@ -193,7 +201,7 @@ def write_validated(validated: DataFrame, out_dir: str) -> tuple[str, str]:
     )
     (
         validated.where(~F.col("valid"))
-        .select("file_name", "line_no", "reason")
+        .select("file_name", "line_no", "line", "reason")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")

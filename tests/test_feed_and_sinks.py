@@ -66,7 +66,7 @@ def test_header_check_counts(feed):
 
 
 def test_rewriting_the_same_files_adds_nothing_twice(feed, spark, scratch_dir):
-    validated = validate_feed(feed)
+    validated = validate_feed(feed, with_line=True)
     for _ in range(2):
         good, bad = write_validated(validated, scratch_dir)
     assert spark.read.parquet(good).count() == validated.where("valid").count()

@@ -147,3 +147,16 @@ def test_metrics_to_rows_reshapes_a_wide_aggregate(xyk):
     wide = xyk.agg(*[f(c).alias(f"{n}__{c}") for c in ("x", "y") for n, f in (("min", F.min), ("max", F.max))])
     rows = {r["variableName"]: (r["min"], r["max"]) for r in metrics_to_rows(wide, ["x", "y"], ["min", "max"]).collect()}
     assert rows == {"x": (1.0, 10.0), "y": (1.0, 7.0)}
+
+
+def test_exact_quartiles_with_infinities(spark, monkeypatch):
+    from pyspark.sql import Row
+
+    from imbalab.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_BAND", 0)
+    values = [float("-inf")] * 3 + [float(i) for i in range(55)] + [float("inf")] * 3
+    df = spark.createDataFrame([("a", v) for v in values], "k string, x double")
+    stats = [Row(k="a", n=61, n_nan=0, lo=float("-inf"), hi=float("inf"))]
+    found = {r["p"]: r["value"] for r in quantiles.exact_quantiles(df, ["k"], "x", stats, [0.01, 0.25, 0.5, 0.99], bins=16).collect()}
+    assert found == {0.01: float("-inf"), 0.25: 12.0, 0.5: 27.0, 0.99: float("inf")}
