@@ -36,9 +36,11 @@ def components(edges: DataFrame) -> DataFrame:
 def block_pairs(members: DataFrame, group: str, node: str, blocks: Column, *payload: str) -> DataFrame:
     """Spread each group's members over ``blocks`` blocks, and gather every pair of blocks in one row.
 
-    Returns ``members``, an array of structs (``node``, ``side``, payload).  Two
-    members are compared in exactly one row: the one of their two blocks, which
-    are its two sides, or that of their common block, where all have side 0.
+    Returns ``two_blocks`` and ``members``, an array of structs (``node``,
+    ``side``, payload).  Two members are compared in exactly one row: the one of
+    their two blocks, which are its two sides, or that of their common block,
+    where all have side 0.  A block may be empty, so a row of two blocks may hold
+    one side only; nothing is compared there.
     """
     own = F.pmod(F.xxhash64(node), F.col("_blocks"))
     spread = (
@@ -47,7 +49,7 @@ def block_pairs(members: DataFrame, group: str, node: str, blocks: Column, *payl
         .withColumn("_low", F.least("_own", "_other")).withColumn("_high", F.greatest("_own", "_other"))
     )
     side = (F.col("_own") > F.col("_low")).cast("int").alias("side")
-    return spread.groupBy(group, "_low", "_high").agg(F.collect_list(F.struct(F.col(node).alias("node"), side, *payload)).alias("members")).select("members")
+    return spread.groupBy(group, "_low", "_high").agg(F.collect_list(F.struct(F.col(node).alias("node"), side, *payload)).alias("members")).select((F.col("_low") < F.col("_high")).alias("two_blocks"), "members")
 
 
 def first_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

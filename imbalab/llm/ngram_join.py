@@ -79,17 +79,17 @@ def needed_agreements(threshold: float, tolerance: float) -> np.ndarray:
     return needed
 
 
-def _others(sides: np.ndarray, i: int) -> np.ndarray:
-    """Members to compare with member i: later ones, on the other side if there are two."""
+def _others(two_blocks: bool, sides: np.ndarray, i: int) -> np.ndarray:
+    """Members to compare with member i: later ones, on the other side if two blocks are compared."""
     later = np.arange(i + 1, len(sides))
-    return later[sides[later] != sides[i]] if sides.any() else later
+    return later[sides[later] != sides[i]] if two_blocks else later
 
 
-def _likely_groups(nodes: np.ndarray, sides: np.ndarray, signatures: np.ndarray, needed: np.ndarray) -> Iterator[tuple[int, int]]:
+def _likely_groups(two_blocks: bool, nodes: np.ndarray, sides: np.ndarray, signatures: np.ndarray, needed: np.ndarray) -> Iterator[tuple[int, int]]:
     """(node, first node of its group) after pruning by signature."""
     pairs = [(np.zeros(0, int), np.zeros(0, int))]
     for i in range(len(nodes)):
-        others = _others(sides, i)
+        others = _others(two_blocks, sides, i)
         agreed = np.zeros(len(others), int)
         for start in range(0, VALUES, STEP):
             agreed += (signatures[others, start : start + STEP] == signatures[i, start : start + STEP]).sum(axis=1)
@@ -102,7 +102,7 @@ def _likely_groups(nodes: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
     return ((int(nodes[i]), int(nodes[r])) for i, r in enumerate(roots) if i != r)
 
 
-def _verified(nodes: np.ndarray, sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int, int]]:
+def _verified(two_blocks: bool, nodes: np.ndarray, sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int, int]]:
     """(node, documents linked, first node of its group) by exact similarity."""
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -114,7 +114,7 @@ def _verified(nodes: np.ndarray, sides: np.ndarray, copies: np.ndarray, sets: li
         marked[own] = 1
         common = np.add.reduceat(marked[places[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
         marked[own] = 0
-        others = _others(sides, i)
+        others = _others(two_blocks, sides, i)
         shared = common[others - i - 1]
         others = others[shared >= threshold * (sizes[i] + sizes[others] - shared) - 1e-9]
         links[i] += copies[others].sum()
@@ -201,10 +201,10 @@ def _candidate_edges(nodes: DataFrame, needed: np.ndarray) -> DataFrame:
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = []
-            for group in batch.column(0):
+            for two_blocks, group in zip(*batch.columns, strict=True):
                 ids, sides, fields = _columns(group.values)
                 signatures = np.frombuffer(b"".join(fields["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
-                edges += _likely_groups(ids, sides, signatures, needed)
+                edges += _likely_groups(two_blocks.as_py(), ids, sides, signatures, needed)
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return groups.mapInArrow(prune, "a long, b long")
@@ -228,9 +228,9 @@ def _verify(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for group in batch.column(0):
+            for two_blocks, group in zip(*batch.columns, strict=True):
                 ids, sides, fields = _columns(group.values)
-                found += _verified(ids, sides, fields["copies"].to_numpy(), [np.frombuffer(g.as_py(), np.uint64) for g in fields["grams"]], threshold)
+                found += _verified(two_blocks.as_py(), ids, sides, fields["copies"].to_numpy(), [np.frombuffer(g.as_py(), np.uint64) for g in fields["grams"]], threshold)
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["node", "links", "root"])
 
     return groups.mapInArrow(verify, "node long, links long, root long")

@@ -94,6 +94,15 @@ def test_large_group_of_near_copies_in_blocks(spark, monkeypatch):
     assert len(check_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))) > 1000
 
 
+def test_two_long_near_copies_count_their_link_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 400)
+    rows = []
+    for i in range(12):
+        words = [f"topic{i}word{j}" for j in range(300)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words, "end"]))]
+    assert len(check_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))) == 12
+
+
 def near_vectors(rows, cosine):
     """Vectors linked by comparing all pairs in double precision."""
     good = {i: v for i, v in rows if v and all(c is not None and math.isfinite(c) for c in v) and any(v)}
