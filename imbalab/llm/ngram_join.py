@@ -130,7 +130,7 @@ def _columns(members: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Ar
     return fields["node"].to_numpy(), fields["side"].to_numpy(), fields
 
 
-def find_near_copies(docs: DataFrame, threshold: float = 0.8, n: int = 5, tolerance: float = 0.001) -> tuple[DataFrame, DataFrame]:
+def find_near_copies(docs: DataFrame, threshold: float = 0.8, n: int = 5, tolerance: float = 1e-7) -> tuple[DataFrame, DataFrame]:
     """Link documents (``doc_id``, ``text``) whose sets of word n-grams have at least the given Jaccard similarity.
 
     Returns the decisions (``row``, ``doc_id``, ``class_id``: the smallest id
@@ -144,8 +144,9 @@ def find_near_copies(docs: DataFrame, threshold: float = 0.8, n: int = 5, tolera
     id come last in their class.  An empty table gives two empty tables.
 
     A pair at the threshold escapes the candidate search with a probability of
-    3 in a million, and pruning with about ``tolerance``, unless other
-    candidates tie both texts into the same cluster.
+    3 in a million.  Pruning may drop it at each of its 12 steps; with the default
+    ``tolerance`` that is 1 in a million over all steps.  Such a pair is still
+    linked if other candidates tie both texts into the same cluster.
     """
     landed = staged(docs.select(F.struct("*").alias("doc")).select(F.monotonically_increasing_id().alias("row"), "doc"), "ngram-landing")
     texts = landed.select("row", F.coalesce(F.col("doc.text").cast("string"), F.lit("")).alias("text"))

@@ -1,5 +1,6 @@
 """Exact and near copies against brute force."""
 
+import inspect
 import math
 import random
 import re
@@ -103,6 +104,21 @@ def test_two_long_near_copies_count_their_link_once(spark, monkeypatch):
     assert len(check_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))) == 12
 
 
+def test_pruning_loses_no_more_pairs_than_the_bands():
+    """Probability that a pair at the threshold is dropped at any of the steps, its signature values agreeing independently."""
+    threshold, step = 0.8, ngram_join.STEP
+    needed = ngram_join.needed_agreements(threshold, inspect.signature(ngram_join.find_near_copies).parameters["tolerance"].default)
+    agreed, lost = {0: 1.0}, 0.0
+    for compared in range(step, ngram_join.VALUES + 1, step):
+        after = defaultdict(float)
+        for m, chance in agreed.items():
+            for more in range(step + 1):
+                after[m + more] += chance * math.comb(step, more) * threshold**more * (1 - threshold) ** (step - more)
+        lost += sum(chance for m, chance in after.items() if m < needed[compared])
+        agreed = {m: chance for m, chance in after.items() if m >= needed[compared]}
+    assert lost <= (1 - threshold**ngram_join.BAND_VALUES) ** ngram_join.BANDS
+
+
 def near_vectors(rows, cosine):
     """Vectors linked by comparing all pairs in double precision."""
     good = {i: v for i, v in rows if v and all(c is not None and math.isfinite(c) for c in v) and any(v)}
