@@ -15,7 +15,10 @@ from imbalab.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: those without text or letters."""
+    """Drop documents whose language cannot be determined: those without text or letters.
+
+    The languages are learned from the labelled documents; without any, all texts with letters are kept.
+    """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 

@@ -124,5 +124,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, into: str = "langu
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language can be determined."""
+    """The rows of ``docs`` whose language can be determined.
+
+    A model that has learned no language cannot tell; then every text with letters stays.
+    """
+    if not set(model.languages) - {UNDETERMINED}:
+
+        @F.pandas_udf("boolean")
+        def has_letters(texts: pd.Series) -> pd.Series:
+            return texts.fillna("").map(lambda t: bool(_LETTER.search(t))).astype(bool)
+
+        return docs.filter(has_letters(F.col("text").cast("string")))
     return identify_languages(docs, model, "_language").filter(F.col("_language.lang") != UNDETERMINED).drop("_language")

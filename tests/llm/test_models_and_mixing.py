@@ -136,6 +136,14 @@ def test_models_on_odd_documents(odd_docs, no_docs):
     assert {r.score for r in quality.score_quality(odd_docs, quality.fit_quality(odd_docs, no_docs.selectExpr("doc_id", "1 quality"))).collect()} == {0.5}
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark, odd_docs):
+    want = sorted(str(r.doc_id) for r in odd_docs.collect() if re.search(r"[a-z]", r.text or ""))
+    for label in (None, "und"):
+        docs = odd_docs.withColumn("lang", F.lit(label).cast("string"))
+        kept = corpus_pipeline.identify_language(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == want
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, odd_docs, no_docs, tables):
     for docs in (spark.read.parquet(f"{tables[0]}/documents.parquet").unionByName(odd_docs, allowMissingColumns=True), no_docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
