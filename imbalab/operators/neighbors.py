@@ -27,16 +27,24 @@ candidates gets an unbounded box; that happens only for tiny inputs.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from imbalab.sources.workspace import fresh_dir
 
 _EPS = 1e-9
+# Approximate search: candidates kept per vector, the nearest ones that each
+# comparison offers a vector, and the share of changed neighbours in a round
+# below which the lists count as settled.
+LIST_WIDTH = 20
+OFFERED = 5
+SETTLED = 0.005
 
 
 def assemble_features(
@@ -327,21 +335,103 @@ def _expand_to_rows(pts: DataFrame, vectors: DataFrame, near: DataFrame, k: int)
     return out.select(F.col("_id").alias("id1"), "id2", "rank", "distCol")
 
 
+def _compare_members(dim: int):
+    """Per group of vectors, the nearest members that may enter each member's list."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                groups = batch.column(0).slice(start, 256)
+                sizes = groups.value_lengths().to_numpy()
+                node, fresh, far, vectors = groups.flatten().flatten()
+                fresh, far = fresh.to_numpy(zero_copy_only=False), far.to_numpy()
+                x = vectors.flatten().to_numpy().reshape(-1, dim)
+                group = np.repeat(np.arange(len(sizes)), sizes)
+                place = np.arange(len(x)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                member = np.full((len(sizes), sizes.max()), -1)
+                member[group, place] = np.arange(len(x))
+                padded = x[member]
+                sq = (padded**2).sum(axis=2)
+                approx = sq[:, :, None] + sq[:, None, :] - 2.0 * (padded @ padded.transpose(0, 2, 1))
+                real, new = member >= 0, fresh[member]
+                open_ = real[:, :, None] & real[:, None, :] & (new[:, :, None] | new[:, None, :])
+                open_ &= (approx < (far[member] ** 2 * (1 + _EPS) + _EPS)[:, :, None]) & ~np.eye(member.shape[1], dtype=bool)
+                approx[~open_] = np.inf
+                few = min(OFFERED, member.shape[1])
+                pick = np.argpartition(approx, few - 1, axis=2)[:, :, :few]
+                g, i, j = np.nonzero(np.isfinite(np.take_along_axis(approx, pick, axis=2)))
+                a, b = member[g, i], member[g, pick[g, i, j]]
+                dist = np.sqrt(((x[a] - x[b]) ** 2).sum(axis=1))
+                ok = (dist > 0) & (dist < far[a])
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(a[ok])), node.take(pa.array(b[ok])), pa.array(dist[ok])], ["id1", "id2", "distCol"])
+
+    return run
+
+
+def _refined_lists(pts: DataFrame, cands: DataFrame, dim: int, k: int) -> DataFrame:
+    """Improve candidate lists ``(id1, id2, distCol)`` until the k nearest of each vector settle.
+
+    A neighbour's neighbour is likely a neighbour.  In each round every vector
+    gathers the vectors it is linked with, in either direction, and these are
+    compared with each other where one of the two links is new.  A vector that
+    many others list gathers a sample of them, another one each round, so work
+    per round grows with the number of vectors.  Lists only get nearer, so the
+    rounds end; their number does not depend on a limit.
+    """
+    spark = pts.sparkSession
+
+    def written(lists: DataFrame) -> DataFrame:
+        path = fresh_dir(spark, "neighbour-lists")
+        lists.write.parquet(path)
+        return spark.read.schema(lists.schema).parquet(path)
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        known = pairs.repartition("id1").groupBy("id1", "id2").agg(F.min("distCol").alias("distCol"), F.min("fresh").alias("fresh"))
+        place = F.row_number().over(Window.partitionBy("id1").orderBy("distCol", "id2"))
+        return written(known.withColumn("place", place).where(F.col("place") <= LIST_WIDTH))
+
+    id_type = pts.schema["_id"].dataType
+    found_schema = T.StructType([T.StructField("id1", id_type), T.StructField("id2", id_type), T.StructField("distCol", T.DoubleType())])
+    compare = _compare_members(dim)
+    lists, turn = nearest(cands.withColumn("fresh", F.lit(True))), 0
+    while True:
+        known, changed = lists.where(F.col("place") <= k).agg(F.count(F.lit(1)), F.count_if("fresh")).first()
+        if changed <= SETTLED * known:
+            return lists.select("id1", "id2", "distCol")
+        turn += 1
+        some = Window.partitionBy("id2").orderBy(F.col("fresh").desc(), F.xxhash64("id1", "id2", F.lit(turn)))
+        back = lists.withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= LIST_WIDTH)
+        links = (
+            lists.select(F.col("id1").alias("at"), F.col("id2").alias("_id"), "fresh")
+            .union(back.select("id2", "id1", "fresh"))
+            .union(pts.select("_id", "_id", F.lit(False)))
+            .groupBy("at", "_id")
+            .agg(F.max("fresh").alias("fresh"))
+        )
+        full = lists.where(F.col("place") == LIST_WIDTH).select(F.col("id1").alias("_id"), F.col("distCol").alias("far"))
+        reach = pts.join(full, "_id", "left").select("_id", F.coalesce("far", F.lit(math.inf)).alias("far"), "_v")
+        groups = links.join(reach, "_id").groupBy("at").agg(F.collect_list(F.struct("_id", "fresh", "far", "_v")).alias("members"))
+        found = groups.where(F.exists("members", lambda m: m["fresh"])).select("members").mapInArrow(compare, found_schema)
+        lists = nearest(lists.select("id1", "id2", "distCol", F.lit(False).alias("fresh")).union(found.withColumn("fresh", F.lit(True))))
+
+
 def knn_approx(
     df: DataFrame, key: str, feature: str, dim: int, k: int, slab_rows: int = 2048, tables: int = 10, seed: int = 101
 ) -> DataFrame:
     """Approximate k nearest neighbours from cells of several random projections.
 
-    Each table is one random cell layout; a vector's candidates are its k
-    nearest vectors within its cell in any table.  The search runs over
+    Each table is one random cell layout; a vector's first candidates are its k
+    nearest vectors within its cell in any table.  Rounds over neighbours of
+    neighbours then find those that no cell shares with it, so recall holds as
+    the table grows into more cells.  The search runs over
     distinct vectors and the lists are expanded to rows as in
     :func:`knn_exact`, so repeated vectors neither crowd out real neighbours
-    nor build a hot cell.  Distances are exact; recall grows with ``tables``
-    and ``slab_rows``.  Returns ``id1, id2, rank, distCol``.
+    nor build a hot cell.  Distances are exact; more ``tables`` and
+    ``slab_rows`` give better first candidates.  Returns ``id1, id2, rank, distCol``.
     """
     pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
     vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid"), F.count(F.lit(1)).alias("_cnt")).persist()
     distinct = vectors.select(F.col("_vid").alias("_id"), "_v")
     cands = slab_candidates(distinct, k, dim, slab_rows, [seed + t for t in range(tables)])
-    near = _top_k(cands.dropDuplicates(["id1", "id2"]), k, ties=True)
+    near = _top_k(_refined_lists(distinct, cands, dim, k), k, ties=True)
     return _expand_to_rows(pts, vectors, near, k)

@@ -14,6 +14,7 @@ from imbalab.operators.neighbors import (
 )
 from imbalab.operators.pairs import nearest_pairs_global
 from imbalab.operators.smote import smote_oversample
+from imbalab.plans.neighbour_jobs import labelled_vectors
 
 
 def _brute(ids, x, k):
@@ -51,6 +52,26 @@ def test_knn_approx_recall(cloud):
     assert len(got & want) / len(want) >= 0.9
 
 
+@pytest.fixture(scope="module")
+def transactions(spark, sf001):
+    """Labelled transactions and, for each, the distance of its fifth neighbour."""
+    df = labelled_vectors(spark, sf001).select("txn_id", "feature").persist()
+    x = np.array([r["feature"] for r in df.collect()])
+    ids = [r["txn_id"] for r in df.collect()]
+    fifth = {}
+    for i, v in zip(ids, x, strict=True):
+        d = np.sqrt(((x - v) ** 2).sum(axis=1))
+        fifth[i] = np.sort(d[d > 0])[4]
+    return df, x.shape[1], fifth
+
+
+@pytest.mark.parametrize("cells", [19, 75, 299])
+def test_knn_approx_recall_holds_with_more_cells(transactions, cells):
+    df, dim, fifth = transactions
+    got = knn_approx(df, "txn_id", "feature", dim, k=5, slab_rows=-(-len(fifth) // cells)).collect()
+    assert sum(r["distCol"] <= fifth[r["id1"]] * (1 + 1e-9) for r in got) >= 0.9 * 5 * len(fifth)
+
+
 def test_similarity_join_is_exact_and_symmetric(cloud):
     df, ids, x = cloud
     got = {(r["id1"], r["id2"]) for r in similarity_join(df, "id", "v", 5, radius=1.5).collect()}
