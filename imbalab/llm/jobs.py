@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imbalab.llm import exact_dedup, language, mixing, ngram_join, packing, quality, token_counts, token_files, vector_join
+from imbalab.llm import alignment, exact_dedup, language, mixing, ngram_join, packing, quality, token_counts, token_files, top_products, vector_join
 from imbalab.sources.tables import read_table
 from imbalab.sources.workspace import fresh_dir
 
@@ -78,3 +78,17 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.fit_languages(docs.filter(_remainder(3) != 1))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    aligned = alignment.align_tokens(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    # The ids of all groups are many times larger than their digest, so they go before the rows are stored.
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five largest inner products with other embeddings for every fiftieth one."""
+    return top_products.top_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
