@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imbalab.functions.scalars import round3
+from imbalab.operators.profile import select_existing
 
 _STAT_SCHEMA = (
     "i int, j int, n double, mx double, my double, m2x double, m2y double, c double, "
@@ -130,11 +131,6 @@ def _chan(acc: Column, s: Column) -> Column:
 def corr_pairs_indexed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``i, j, r`` for every ordered pair of column positions."""
     cols = list(columns)
-    if not cols:
-        raise ValueError("correlation needs at least one column")
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"unknown columns for correlation: {missing}")
     d = len(cols)
     narrow = df.select(*[F.col(f"`{c}`").cast("double").alias(f"_c{k}") for k, c in enumerate(cols)])
     parts = narrow.mapInArrow(_partition_moments(d), _STAT_SCHEMA)
@@ -170,8 +166,11 @@ def _names(cols: list[str], idx: str) -> Column:
 
 
 def corr_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``var1, var2, r`` for every ordered pair, diagonal included; not rounded."""
-    cols = list(columns)
+    """``var1, var2, r`` for every ordered pair, diagonal included; not rounded.
+
+    Requested columns that the table lacks are left out with a warning; if it has none of them, that is an error.
+    """
+    cols = select_existing(df, columns, or_all=False)
     return corr_pairs_indexed(df, cols).select(
         _names(cols, "i").alias("var1"), _names(cols, "j").alias("var2"), "r"
     )
@@ -180,10 +179,12 @@ def corr_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def corr_matrix(df: DataFrame, columns: Sequence[str], decimals_rounded: bool = True) -> DataFrame:
     """Square table: ``variableName`` plus one column per variable holding r.
 
-    One row per variable, ordered as given; values rounded half to even at
+    One row per variable, in table order; values rounded half to even at
     three decimals.  The pivot works on the ``d x d`` pair table only.
+    Requested columns that the table lacks are left out with a warning; if it
+    has none of them, that is an error.
     """
-    cols = list(columns)
+    cols = select_existing(df, columns, or_all=False)
     pairs = corr_pairs_indexed(df, cols)
     fmt = round3 if decimals_rounded else (lambda c: c)
     wide = pairs.groupBy("i").agg(

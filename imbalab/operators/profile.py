@@ -15,6 +15,7 @@ with a row-number limit that Spark applies per partition before the shuffle.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -95,13 +96,18 @@ def sql_metric(name: str, function: str) -> ContinuousMetric:
     return ContinuousMetric(name, lambda x: F.call_function(function, x))
 
 
-def select_existing(df: DataFrame, wanted: Sequence[str]) -> list[str]:
-    """Requested columns that exist, in table order, matching case.
+def select_existing(df: DataFrame, wanted: Sequence[str], or_all: bool = True) -> list[str]:
+    """Requested columns that exist, in table order, matching case, with a warning of the others.
 
     When none of them exists every column is used, as a profile of the whole
-    table is the natural fallback.
+    table is the natural fallback; without ``or_all`` that is an error.
     """
+    unknown = [c for c in wanted if c not in df.columns]
+    if unknown:
+        warnings.warn(f"the table lacks the requested columns {unknown}", stacklevel=3)
     keep = [c for c in df.columns if c in set(wanted)]
+    if not keep and not or_all:
+        raise ValueError(f"none of the requested columns exists: {list(wanted)}")
     return keep or list(df.columns)
 
 

@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,10 @@ def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     """A stable folder for one job's results over one folder of tables; a rerun writes to the same place."""
     source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/imbalab-jobs/{name}-{source}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder once and read it back, so that every later step sees the same rows, also after a lost executor."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
