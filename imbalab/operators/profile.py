@@ -91,9 +91,28 @@ class DiscreteMetric:
     build: Callable[[dict[str, Column]], Column]
 
 
-def sql_metric(name: str, function: str) -> ContinuousMetric:
-    """A continuous metric calling a SQL aggregate by name with one argument."""
-    return ContinuousMetric(name, lambda x: F.call_function(function, x))
+#: Aggregates that return the value at a rank, given as a share of all values.
+_RANKED = {"percentile_approx", "approx_percentile"}
+
+
+def sql_metric(name: str, function: str, number: float | None = None) -> ContinuousMetric:
+    """A continuous metric calling any SQL aggregate by name, with the column and, if given, one number.
+
+    NaN ranks above every number in approximate percentiles.
+    """
+    if number is None:
+        return ContinuousMetric(name, lambda x: F.call_function(function, x))
+    if function.lower() not in _RANKED:
+        return ContinuousMetric(name, lambda x: F.call_function(function, x, F.lit(number)))
+
+    def ranked(x: Column) -> Column:
+        # The sketch can't order NaN, so it stands in as infinity, and the rank tells the two apart.
+        highest = F.lit(float("inf"))
+        value = F.call_function(function, F.when(F.isnan(x), highest).otherwise(x), F.lit(number))
+        among_nan = F.greatest(F.lit(1), F.ceil(F.count(x) * number)) > F.count_if(~F.isnan(x))
+        return F.when((value == highest) & among_nan, F.lit(float("nan"))).otherwise(value)
+
+    return ContinuousMetric(name, ranked)
 
 
 def select_existing(df: DataFrame, wanted: Sequence[str], or_all: bool = True) -> list[str]:
@@ -220,46 +239,62 @@ def profile_continuous(
         pivot = quant.groupBy(*keys).agg(
             *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(m) for m, p in wanted_q.items()]
         )
-        cond = [moments[k].eqNullSafe(pivot[k]) for k in keys]
-        moments = moments.join(F.broadcast(pivot), on=cond, how="left").drop(*[pivot[k] for k in keys])
+        moments = join_groups(moments, pivot, keys, "left")
 
     out = []
     for name in names:
         c = F.col(name)
         dtype = moments.schema[name].dataType
         out.append((round3(c) if isinstance(dtype, (T.DoubleType, T.FloatType)) else c).alias(name))
-    return moments.select(*keys, *out, F.lit("Continuous").alias("_metricType_"))
+    return in_request_order(moments.select(*keys, *out, F.lit("Continuous").alias("_metricType_")), cols, groups)
 
 
-def unpivot_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Long view ``(variable, value)`` of columns read as text.
+def unpivot_text(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Long view ``(group_cols..., variable, value)`` of columns read as text.
 
     Booleans become ``true``/``false``, dates ``YYYY-MM-DD`` and numbers their
     usual text form, so class 0 reads ``0``.
     """
-    structs = [F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("value")) for c in columns]
-    return df.select(F.inline(F.array(*structs)))
+    structs = [F.struct(F.lit(c).alias("variable"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns]
+    return df.select(*group_cols, F.inline(F.array(*structs)))
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables with a row or more per group on their ``keys``, where null equals null."""
+    other = right.select(*[F.col(k).alias(f"_right_{k}") if k in keys else F.col(k) for k in right.columns])
+    same = [left[k].eqNullSafe(other[f"_right_{k}"]) for k in keys]
+    return left.join(other, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def in_request_order(profile: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    """The rows of an ungrouped profile, one per variable, in the order of ``columns``."""
+    if group_cols:
+        return profile
+    return profile.repartition(1).sortWithinPartitions(F.array_position(F.array(*map(F.lit, columns)), F.col("variableName")))
 
 
 def _is_missing_text(value: Column) -> Column:
     return value.isNull() | (value == F.lit("NaN")) | (value == F.lit(" "))
 
 
-def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per variable and value (null being one value): counts, shares, missing, label.
+def _value_counts(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    return unpivot_text(df, columns, group_cols).groupBy(*group_cols, "variable", "value").agg(F.count(F.lit(1)).alias("CountDiscrete"))
+
+
+def frequency_table(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Per group, variable and value (null being one value): counts, shares, missing, label.
 
-    Columns ``variable, Category, CountDiscrete, Frequencies, NumMissVals,
-    CategoryChange``.  Frequencies divide by the table's row count and are
-    rounded half to even at three decimals.
+    Columns ``group_cols..., variable, Category, CountDiscrete, Frequencies,
+    NumMissVals, CategoryChange``.  Frequencies divide by the group's row count
+    and are rounded half to even at three decimals.
     """
-    cols = select_existing(df, columns)
-    counts = unpivot_text(df, cols).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("CountDiscrete"))
-    # Every variable covers every row, so the per-variable sum is the row count;
-    # it is one small row per variable, joined back by broadcast.
-    totals = counts.groupBy("variable").agg(F.sum("CountDiscrete").alias("_total"))
+    counts = _value_counts(df, select_existing(df, columns), group_cols)
+    # Every variable covers every row, so the sum of its counts is the row count.
+    keys = [*group_cols, "variable"]
+    totals = counts.groupBy(*keys).agg(F.sum("CountDiscrete").alias("_total"))
     value = F.col("value")
-    return counts.join(F.broadcast(totals), "variable").select(
-        "variable",
+    return join_groups(counts, totals, keys).select(
+        *keys,
         value.alias("Category"),
         "CountDiscrete",
         round3(F.col("CountDiscrete") / F.col("_total")).alias("Frequencies"),
@@ -282,55 +317,50 @@ def profile_discrete(
     columns: Sequence[str],
     metrics: Sequence[str | DiscreteMetric] = DISCRETE_METRICS,
     threshold: int = 1000,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Discrete profile: one row per variable with the chosen metrics.
+    """Discrete profile: one row per (group, variable) with the chosen metrics.
 
     Values are read as text.  ``category`` lists the distinct non-null values
     in code-point order; ``countByCategory`` and ``frequencies`` map display
     labels (see :func:`imbalab.functions.label_missing`) to row counts and
-    shares, adding labels that coincide.  Above ``threshold`` distinct values
+    shares of the group's rows, adding labels that coincide.  Above ``threshold`` distinct values
     the list and maps keep the most frequent ones (ties by value); the
     distinct and missing counts still cover all values.  Adds
     ``_metricType_ = 'Discrete'``.
     """
-    cols = select_existing(df, columns)
-    freq = frequency_table(df, cols)
+    cols, groups = select_existing(df, columns), list(group_cols)
+    keys = [*groups, "variable"]
     names = [m.name if isinstance(m, DiscreteMetric) else m for m in metrics]
-
-    whole = freq.groupBy("variable").agg(
-        F.count("Category").alias("countDistinct"),
-        F.sum("NumMissVals").cast("bigint").alias("missingValuesDiscrete"),
-        *[m.build(_freq_columns()).alias(m.name) for m in metrics if isinstance(m, DiscreteMetric)],
+    custom = [m.build(_freq_columns()).alias(m.name) for m in metrics if isinstance(m, DiscreteMetric)]
+    counts = _value_counts(df, cols, groups)
+    if custom:
+        whole = frequency_table(df, cols, groups).withColumn("value", F.col("Category"))
+    else:
+        whole = counts
+    whole = whole.groupBy(*keys).agg(
+        F.count("value").alias("countDistinct"),
+        F.sum(F.when(_is_missing_text(F.col("value")), F.col("CountDiscrete")).otherwise(0)).alias("missingValuesDiscrete"),
+        F.sum("CountDiscrete").alias("_total"),
+        *custom,
     )
     # Top values per variable; the row-number filter becomes a per-partition
     # group limit ahead of the shuffle, so no task sees all values of a column.
-    rank = Window.partitionBy("variable").orderBy(F.col("CountDiscrete").desc(), F.col("Category").asc_nulls_first())
-    kept = freq.where(F.col("Category").isNotNull()).withColumn("_r", F.row_number().over(rank)).where(
-        F.col("_r") <= threshold
-    )
-    kept = kept.drop("_r").unionByName(freq.where(F.col("Category").isNull()))
-    by_label = kept.groupBy("variable", "CategoryChange").agg(F.sum("CountDiscrete").alias("_n"))
-    totals = freq.groupBy("variable").agg(F.sum("CountDiscrete").alias("_total"))
-    maps = (
-        by_label.join(F.broadcast(totals), "variable")
-        .groupBy("variable")
-        .agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("CategoryChange", "_n")))).alias(
-                "countByCategory"
-            ),
-            F.map_from_entries(
-                F.sort_array(F.collect_list(F.struct("CategoryChange", round3(F.col("_n") / F.col("_total")))))
-            ).alias("frequencies"),
-        )
+    # Null is counted apart and always stays.
+    rank = Window.partitionBy(*keys, F.col("value").isNull()).orderBy(F.col("CountDiscrete").desc(), "value")
+    kept = counts.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= threshold)
+    by_label = kept.groupBy(*keys, label_missing(F.col("value")).alias("_label")).agg(F.sum("CountDiscrete").alias("_n"), F.collect_list("value").alias("_values"))
+    maps = by_label.groupBy(*keys).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("_label", "_n")))).alias("countByCategory"),
+        F.sort_array(F.flatten(F.collect_list("_values"))).alias("category"),
     )
-    cats = kept.groupBy("variable").agg(F.sort_array(F.collect_list("Category")).alias("category"))
-    joined = whole.join(maps, "variable", "left").join(cats, "variable", "left")
-    joined = joined.withColumn("category", F.coalesce("category", F.array().cast("array<string>")))
-    return joined.select(F.col("variable").alias("variableName"), *names, F.lit("Discrete").alias("_metricType_"))
+    joined = join_groups(whole, maps, keys).withColumn("frequencies", F.transform_values("countByCategory", lambda _, n: round3(n / F.col("_total"))))
+    found = joined.select(*groups, F.col("variable").alias("variableName"), *names, F.lit("Discrete").alias("_metricType_"))
+    return in_request_order(found, cols, groups)
 
 
-def profile_table(discrete: DataFrame | None, continuous: DataFrame | None) -> DataFrame:
-    """Stack discrete then continuous profile rows in the 19-column schema.
+def profile_table(discrete: DataFrame | None, continuous: DataFrame | None, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Stack discrete then continuous profile rows in the 19-column schema, after any group columns.
 
     Metrics a row does not have are typed nulls; ``_metricType_`` is dropped.
     """
@@ -338,7 +368,7 @@ def profile_table(discrete: DataFrame | None, continuous: DataFrame | None) -> D
     for part in (discrete, continuous):
         if part is None:
             continue
-        sel = []
+        sel = [F.col(g) for g in group_cols]
         for f in PROFILE_SCHEMA.fields:
             if f.name in part.columns:
                 sel.append(F.col(f.name).cast(f.dataType).alias(f.name))

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from imbalab.functions.scalars import FEATURES_TXN
 from imbalab.operators.dedupe import dedupe_deliveries, exact_duplicates
+from imbalab.operators.joins import skew_split_join
 from imbalab.operators.profile import (
-
     ContinuousMetric,
     DiscreteMetric,
     frequency_table,
     profile_continuous,
     profile_discrete,
     profile_table,
+    sql_metric,
 )
 from imbalab.plans.oracle_sql import duck_bround3, duck_continuous_profile, duck_dedupe
 from imbalab.sources.tables import read_table
+from imbalab.sources.workspace import written
 
 TXN_DISCRETE = ["class", "channel"]
 CARDHOLDER_TEXT = ["issuer_country", "segment", "age_band"]
@@ -74,6 +76,22 @@ def class_conditional_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_continuous(txn, FEATURES_TXN, group_cols=["class"]).drop("_metricType_")
 
 
+def tail_profile_txn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upper tail of each component and the amount, by two percentiles requested as name, function and number."""
+    metrics = [sql_metric("p90", "percentile_approx", 0.9), sql_metric("p99", "percentile_approx", 0.99)]
+    return profile_continuous(read_table(spark, base_dir, "card_txn"), FEATURES_TXN, metrics)
+
+
+def holder_join_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of the transactions of each card-holder segment; cards without a known holder are a group of their own."""
+    holders = read_table(spark, base_dir, "cardholder").select("card_id", "issuer_country", "segment", F.lit(True).alias("has_holder"))
+    txn = deduplicated_transactions(spark, base_dir, ["card_id", "class", *FEATURES_TXN])
+    joined = written(skew_split_join(txn, holders, "card_id").na.fill(False, ["has_holder"]), "holder-transactions")
+    groups = ["has_holder", "segment"]
+    discrete = profile_discrete(joined, ["issuer_country", "class"], group_cols=groups)
+    return profile_table(discrete, profile_continuous(joined, FEATURES_TXN, group_cols=groups), groups)
+
+
 def custom_continuous_metric_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and mean plus two caller-defined metrics: population deviation and zero count."""
     metrics = [
