@@ -4,24 +4,10 @@ Vectors are ``array<double>`` columns.  Random projections are drawn from a
 seed on the driver (a few numbers per table) and embedded in the plan as
 literals, so every executor hashes the same way and the plan is repeatable.
 
-Exact k nearest neighbours run in two stages, neither of which forms all
-pairs of rows:
-
-1. *Slabs.*  Rows are range-partitioned along one random projection into
-   slabs of about ``slab_rows`` rows.  Inside each slab an Arrow-batched
-   numpy step finds every row's k nearest slab-mates.  The k-th distance is
-   an upper bound ``R`` on the row's true k-th neighbour distance.
-2. *Verification.*  Two projections define a grid of cell width ``w``.  A row
-   asks for every cell its ``R``-box touches; every row sits in one cell.
-   An equi-join on the cell keeps only pairs whose projections differ by at
-   most ``R``; a true neighbour always passes, because a projection never
-   exceeds the distance.  The exact distance and a per-row top-k (which
-   Spark turns into a group limit before the shuffle) finish the job.
-
-Both stages run over distinct vectors: rows that share a vector share their
-neighbours, so repeated vectors never crowd a cell, and the per-vector lists
-are copied back to rows afterwards.  A vector whose cell offers fewer than k
-candidates gets an unbounded box; that happens only for tiny inputs.
+Exact k nearest neighbours are searched in blocks of distinct vectors
+(:mod:`imbalab.operators.block_search`): rows that share a vector share their
+neighbours, and the lists are copied back to rows afterwards.  The approximate
+search refines candidates from random cells.
 """
 
 from __future__ import annotations
@@ -36,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from imbalab.sources.workspace import fresh_dir
+from imbalab.operators.block_search import group_number, nearest_vectors
+from imbalab.sources.workspace import written
 
 _EPS = 1e-9
 # Approximate search: candidates kept per vector, the nearest ones that each
@@ -208,104 +195,32 @@ def _top_k(pairs: DataFrame, k: int, ties: bool = False) -> DataFrame:
     )
 
 
-def _empty_pairs(df: DataFrame, key: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("id1", df.schema[key].dataType),
-            T.StructField("id2", df.schema[key].dataType),
-            T.StructField("rank", T.IntegerType()),
-            T.StructField("distCol", T.DoubleType()),
-        ]
-    )
-    return df.sparkSession.createDataFrame([], schema)
-
-
-def _distinct_knn(pts: DataFrame, dim: int, k: int, slab_rows: int, seed: int) -> DataFrame | None:
-    """For each distinct vector, every other vector within its k smallest distances.
-
-    ``pts`` holds distinct vectors ``(_id, _v)``, so every distance between two
-    of them is positive.  Returns ``(id1, id2, distCol)`` with distance ties
-    kept, or ``None`` when there are no vectors.
-    """
-    n_rows = pts.count()
-    bounds_src = slab_candidates(pts, k, dim, slab_rows, [seed], n_rows)
-    bounds = (
-        bounds_src.groupBy("id1").agg(F.count(F.lit(1)).alias("_c"), F.max("distCol").alias("_r")).persist()
-    )
-    d1, d2 = random_directions(dim, 2, seed + 1)
-    proj = pts.select("_id", "_v", _dot(F.col("_v"), d1).alias("_t1"), _dot(F.col("_v"), d2).alias("_t2"))
-    proj = proj.persist()
-    ext = proj.agg(F.min("_t1"), F.max("_t1"), F.min("_t2"), F.max("_t2")).first()
-    if ext[0] is None:
-        proj.unpersist()
-        bounds.unpersist()
-        return None
-    span = max(ext[1] - ext[0], ext[3] - ext[2], 1e-12)
-    radius = F.when(F.col("_c") >= k, F.col("_r") * (1 + _EPS) + _EPS).otherwise(F.lit(2 * span + 1.0))
-    # Cell width: about the median finite radius, so boxes span a few cells.
-    # Any positive width is correct; an approximate median is enough.
-    med = bounds.where(F.col("_c") >= k).agg(F.percentile_approx("_r", 0.5, 1000)).first()[0]
-    w_cell = med if med and med > 0 else span / 8
-    w_cell = max(w_cell, span / 4096)
-    probes = (
-        proj.join(bounds, proj["_id"] == bounds["id1"], "left")
-        .withColumn("_c", F.coalesce("_c", F.lit(0)))
-        .withColumn("_R", radius)
-        .select(
-            F.col("_id").alias("id1"),
-            F.col("_v").alias("_v1"),
-            F.col("_t1").alias("_a1"),
-            F.col("_t2").alias("_a2"),
-            "_R",
-        )
-    )
-    lo1 = F.floor((F.greatest(F.col("_a1") - F.col("_R"), F.lit(ext[0])) / w_cell)).cast("long")
-    hi1 = F.floor((F.least(F.col("_a1") + F.col("_R"), F.lit(ext[1])) / w_cell)).cast("long")
-    lo2 = F.floor((F.greatest(F.col("_a2") - F.col("_R"), F.lit(ext[2])) / w_cell)).cast("long")
-    hi2 = F.floor((F.least(F.col("_a2") + F.col("_R"), F.lit(ext[3])) / w_cell)).cast("long")
-    cells = probes.withColumn("_g1", F.explode(F.sequence(lo1, hi1))).withColumn("_g2", F.explode(F.sequence(lo2, hi2)))
-    targets = proj.select(
-        F.col("_id").alias("id2"),
-        F.col("_v").alias("_v2"),
-        F.col("_t1").alias("_b1"),
-        F.col("_t2").alias("_b2"),
-        F.floor(F.col("_t1") / w_cell).cast("long").alias("_g1"),
-        F.floor(F.col("_t2") / w_cell).cast("long").alias("_g2"),
-    )
-    joined = cells.join(targets, ["_g1", "_g2"]).where(
-        (F.col("id1") != F.col("id2"))
-        & (F.abs(F.col("_a1") - F.col("_b1")) <= F.col("_R"))
-        & (F.abs(F.col("_a2") - F.col("_b2")) <= F.col("_R"))
-    )
-    dist = distance(F.col("_v1"), F.col("_v2"), dim)
-    near = joined.select("id1", "id2", dist.alias("distCol"), "_R").where(
-        (F.col("distCol") > 0) & (F.col("distCol") <= F.col("_R"))
-    )
-    return _top_k(near.drop("_R"), k, ties=True)
-
-
 def knn_exact(
-    df: DataFrame, key: str, feature: str, dim: int, k: int, slab_rows: int = 2048, seed: int = 11
+    df: DataFrame, key: str, feature: str, dim: int, k: int, slab_rows: int = 4096, seed: int = 11, group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Each row's k nearest other rows (distance > 0), ties by smaller id; exact.
 
     Returns ``id1, id2, rank, distCol``.  A row with fewer than k rows at a
-    positive distance gets all of them.
+    positive distance gets all of them.  With ``group_cols`` only rows of the
+    same group are neighbours (null is a group), and one search covers all groups.
 
     Rows sharing a vector share their neighbour list, so the search runs over
-    distinct vectors (a vector repeated in a third of all rows is one point).
+    distinct vectors (a vector repeated in a third of all rows is one point),
+    in blocks of about ``slab_rows``.
     Each neighbour vector then offers its k smallest row ids (a per-partition
     group limit), each distinct vector keeps its k best rows by
     ``(distance, id)``, and the lists are copied to every row of the vector
     through a join that splits hot vectors into a bounded broadcast.
     """
-    pts = df.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
+    # The group's number stands before the coordinates, so equal vectors of two groups are different points.
+    pts = df.select(F.col(key).alias("_id"), F.concat(F.array(group_number(group_cols)), F.col(feature)).alias("_v"))
     vectors = pts.groupBy("_v").agg(F.min("_id").alias("_vid"), F.count(F.lit(1)).alias("_cnt")).persist()
-    near = _distinct_knn(vectors.select(F.col("_vid").alias("_id"), "_v"), dim, k, slab_rows, seed)
-    if near is None:
-        vectors.unpersist()
-        return _empty_pairs(df, key)
-    return _expand_to_rows(pts, vectors, near, k)
+    across, along = (_dot(F.col("_v"), np.r_[0.0, d]) for d in random_directions(dim, 2, seed))
+    rows, spread = vectors.agg(F.count(F.lit(1)), F.stddev_pop(across)).first()
+    # Strips across one direction, sorted along another, make blocks that are compact in both.
+    width = max(4.0 * (spread or 0.0) / math.ceil(math.sqrt(rows / slab_rows + 1)), 1e-12)
+    near = nearest_vectors(vectors.select(F.col("_vid").alias("_id"), "_v"), [F.floor(across / width), along], k, slab_rows)
+    return _expand_to_rows(pts, vectors, _top_k(near, k, ties=True), k)
 
 
 def _expand_to_rows(pts: DataFrame, vectors: DataFrame, near: DataFrame, k: int) -> DataFrame:
@@ -378,17 +293,11 @@ def _refined_lists(pts: DataFrame, cands: DataFrame, dim: int, k: int) -> DataFr
     per round grows with the number of vectors.  Lists only get nearer, so the
     rounds end; their number does not depend on a limit.
     """
-    spark = pts.sparkSession
-
-    def written(lists: DataFrame) -> DataFrame:
-        path = fresh_dir(spark, "neighbour-lists")
-        lists.write.parquet(path)
-        return spark.read.schema(lists.schema).parquet(path)
 
     def nearest(pairs: DataFrame) -> DataFrame:
         known = pairs.repartition("id1").groupBy("id1", "id2").agg(F.min("distCol").alias("distCol"), F.min("fresh").alias("fresh"))
         place = F.row_number().over(Window.partitionBy("id1").orderBy("distCol", "id2"))
-        return written(known.withColumn("place", place).where(F.col("place") <= LIST_WIDTH))
+        return written(known.withColumn("place", place).where(F.col("place") <= LIST_WIDTH), "neighbour-lists")
 
     id_type = pts.schema["_id"].dataType
     found_schema = T.StructType([T.StructField("id1", id_type), T.StructField("id2", id_type), T.StructField("distCol", T.DoubleType())])

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from imbalab.operators.neighbors import assemble_features, disassemble_features, knn_exact
 from imbalab.operators.pairs import nearest_pairs_global
+from imbalab.operators.profile import join_groups
 from imbalab.operators.sampling import minority_class
 from imbalab.operators.setops import union_distinct
+from imbalab.sources.workspace import written
 
 
 def interpolate(a: Column, b: Column, gap: float) -> Column:
@@ -27,11 +29,11 @@ def interpolate(a: Column, b: Column, gap: float) -> Column:
 
 
 def smote_pairs(
-    minority: DataFrame, key: str, feature: str, dim: int, k: int, selection: str = "per_row"
+    minority: DataFrame, key: str, feature: str, dim: int, k: int, selection: str = "per_row", group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Neighbour pairs ``id1, k1, id2, k2`` among minority rows."""
+    """Neighbour pairs ``id1, k1, id2, k2`` among minority rows; with ``group_cols`` only within groups (``per_row``)."""
     if selection == "per_row":
-        pairs = knn_exact(minority, key, feature, dim, k)
+        pairs = knn_exact(minority, key, feature, dim, k, group_cols=group_cols)
         vec = minority.select(F.col(key).alias("_id"), F.col(feature).alias("_v"))
         a = vec.withColumnRenamed("_id", "id1").withColumnRenamed("_v", "k1")
         b = vec.withColumnRenamed("_id", "id2").withColumnRenamed("_v", "k2")
@@ -70,6 +72,31 @@ def smote_synthetic(
     )
 
 
+def smote_within_groups(
+    rows: DataFrame, key: str, group: str, dim: int, percent_over: int = 200, gap: float = 0.2
+) -> tuple[DataFrame, DataFrame]:
+    """Oversample each group of minority rows (``key``, ``group``, ``feature``) from its own neighbours only.
+
+    Returns two tables.  The first has a row per group: its ``rows``, the
+    ``requested_pairs``, the ``usable_pairs`` (ordered pairs of rows with
+    different vectors) and whether it is ``accepted``, that is, has as many as
+    requested.  The second holds the distinct synthetic rows (``group``, ``feature``) of the accepted groups.
+
+    Pairs are counted from the number of rows per vector, not listed.
+    """
+    k = percent_over // 100
+    same = rows.groupBy(group, "feature").agg(F.count(F.lit(1)).alias("_same"))
+    sizes = same.groupBy(group).agg(F.sum("_same").alias("rows"), F.sum(F.col("_same") * F.col("_same")).alias("_alike"))
+    sizes = sizes.select(group, "rows", (k * F.col("rows")).alias("requested_pairs"), (F.col("rows") * F.col("rows") - F.col("_alike")).alias("usable_pairs"))
+    sizes = written(sizes.withColumn("accepted", F.col("usable_pairs") >= F.col("requested_pairs")), "group-sizes")
+    allowed = join_groups(rows, sizes.where("accepted").select(group), [group])
+    if k <= 0:
+        return sizes, allowed.select(group, "feature").where(F.lit(False))
+    pairs = smote_pairs(allowed, key, "feature", dim, k, group_cols=[group])
+    anchors = pairs.join(rows.select(F.col(key).alias("id1"), group), "id1")
+    return sizes, anchors.select(group, interpolate(F.col("k1"), F.col("k2"), gap).alias("feature")).distinct()
+
+
 def smote_oversample(
     df: DataFrame,
     features: Sequence[str],
