@@ -124,9 +124,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, into: str = "langu
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language can be determined.
+    """The rows of ``docs`` whose language can be determined, with the predicted language where ``lang`` is null.
 
-    A model that has learned no language cannot tell; then every text with letters stays.
+    A model that has learned no language cannot tell; then every text with
+    letters stays as it is.  The columns are those of ``docs``.
     """
     if not set(model.languages) - {UNDETERMINED}:
 
@@ -135,4 +136,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return texts.fillna("").map(lambda t: bool(_LETTER.search(t))).astype(bool)
 
         return docs.filter(has_letters(F.col("text").cast("string")))
-    return identify_languages(docs, model, "_language").filter(F.col("_language.lang") != UNDETERMINED).drop("_language")
+    into = "_language"
+    while into in docs.columns:
+        into = f"_{into}"
+    found = identify_languages(docs, model, into).filter(F.col(f"{into}.lang") != UNDETERMINED)
+    if "lang" in docs.columns:
+        found = found.withColumn("lang", F.coalesce("lang", F.col(f"{into}.lang")))
+    return found.drop(into)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from imbalab.sources.workspace import fresh_dir
 
+_recordings: list[list[str]] = []
+
 
 def landed(df: DataFrame, name: str) -> str:
     """Write ``df`` to a new folder under the shared checkpoint folder; returns the folder."""
     path = fresh_dir(df.sparkSession, name)
+    for folders in _recordings:
+        folders.append(path)
     df.write.parquet(path)
     return path
 
@@ -21,3 +28,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     executor costs only the tasks it was running.
     """
     return df.sparkSession.read.schema(df.schema).parquet(landed(df, name))
+
+
+@contextmanager
+def recorded_folders() -> Iterator[list[str]]:
+    """Lists the folders that :func:`landed` writes in the meantime."""
+    folders: list[str] = []
+    _recordings.append(folders)
+    try:
+        yield folders
+    finally:
+        _recordings.remove(folders)
+
+
+def discard(spark: SparkSession, folders: Iterable[str], needed_by: DataFrame) -> None:
+    """Delete recorded folders, except those that ``needed_by`` still reads."""
+    read = {part for file in needed_by.inputFiles() for part in file.split("/")}
+    for folder in folders:
+        if folder.rsplit("/", 1)[-1] not in read:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
