@@ -53,7 +53,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_clean_first
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates; texts too short for an n-gram stay."""
+    """Keep the first document of each class of near-duplicates; texts without words all stay."""
     return ngram_join.distinct_documents(docs)
 
 
