@@ -4,7 +4,7 @@ A continuous profile is one grouped aggregate over an unpivoted view of the
 columns (``variableName``, value), so the table is scanned once for all
 moments, whatever the number of columns, and every partial aggregate is
 combined map-side.  Exact quartiles come from :mod:`imbalab.operators.quantiles`,
-which needs only a few narrow extra passes.
+which reads the columns twice more.
 
 A discrete profile is built from a frequency table: one ``groupBy(variable,
 value)`` over the unpivoted text values, again map-side combined, so a value
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from imbalab.functions.scalars import label_missing, round3
+from imbalab.operators.joins import join_groups
 from imbalab.operators.quantiles import exact_quantiles
 
 CONTINUOUS_METRICS = [
@@ -191,7 +192,6 @@ def profile_continuous(
     columns: Sequence[str],
     metrics: Sequence[str | ContinuousMetric] = CONTINUOUS_METRICS,
     group_cols: Sequence[str] = (),
-    quantile_bins: int = 4096,
 ) -> DataFrame:
     """Continuous profile: one row per (group, variable) with the chosen metrics.
 
@@ -218,24 +218,10 @@ def profile_continuous(
             aggs.append(_builtin_continuous(m, x, miss).alias(m))
             names.append(m)
     wanted_q = {m: p for m, p in _QUANTILE_METRICS.items() if m in names}
-    if wanted_q:
-        aggs += [
-            F.count(x).alias("_n"),
-            F.count_if(F.isnan(x)).alias("_n_nan"),
-            F.min(F.when(~F.isnan(x), x)).alias("_lo"),
-            F.max(F.when(~F.isnan(x), x)).alias("_hi"),
-        ]
-    moments = long.groupBy(*keys).agg(*aggs)
+    moments = long.groupBy(*keys).agg(*aggs or [F.count(F.lit(1)).alias("_rows")])
 
     if wanted_q:
-        moments = moments.persist()
-        stats = [
-            r.asDict() | {"n": r["_n"], "n_nan": r["_n_nan"], "lo": r["_lo"], "hi": r["_hi"]}
-            for r in moments.select(*keys, "_n", "_n_nan", "_lo", "_hi").collect()
-        ]
-        quant = exact_quantiles(
-            long.where(x.isNotNull()), keys, "_x", stats, sorted(set(wanted_q.values())), bins=quantile_bins
-        )
+        quant = exact_quantiles(long, keys, "_x", sorted(set(wanted_q.values())))
         pivot = quant.groupBy(*keys).agg(
             *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(m) for m, p in wanted_q.items()]
         )
@@ -259,13 +245,6 @@ def unpivot_text(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str
     return df.select(*group_cols, F.inline(F.array(*structs)))
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables with a row or more per group on their ``keys``, where null equals null."""
-    other = right.select(*[F.col(k).alias(f"_right_{k}") if k in keys else F.col(k) for k in right.columns])
-    same = [left[k].eqNullSafe(other[f"_right_{k}"]) for k in keys]
-    return left.join(other, same, how).drop(*[f"_right_{k}" for k in keys])
-
-
 def in_request_order(profile: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
     """The rows of an ungrouped profile, one per variable, in the order of ``columns``."""
     if group_cols:

@@ -1,192 +1,97 @@
-"""Exact order statistics by distributed histogram narrowing.
+"""Exact order statistics of many groups by counting into ever finer buckets.
 
 ``percentile_approx`` keeps a sketch whose size grows with the accuracy asked
 for, so an exact answer at large row counts would need a huge sketch, and it
-mishandles NaN.  Here each requested rank is found exactly with a few cheap
-passes instead:
-
-1. The caller supplies per key the count of non-null values, the count of
-   NaN, and the smallest and largest number (one ordinary aggregate).
-2. Each pass joins the values with the open brackets ``[lo, hi]`` (a tiny
-   broadcast table: keys x probabilities), cuts every bracket into ``bins``
-   equal-width buckets and counts values per bucket with a map-side combined
-   ``groupBy``.  A window over the at most ``bins`` buckets of one bracket
-   finds the bucket holding the wanted rank; that bucket's observed min and
-   max become the next bracket.
-3. A bracket whose min equals its max is resolved.
-
-Every pass shrinks each bracket to the observed range of one bucket, so the
-number of passes is about ``log_bins(n)``, and only the bracket table ever
-reaches the driver.  Values that fall inside some bracket are persisted after
-each pass, so later passes read a shrinking band instead of the source.
+mishandles NaN.  Here every value first falls into a bucket by its sign and
+magnitude, and the buckets of each group are counted, which combines values
+before the shuffle.  The bucket that holds a wanted rank is known from the
+running counts.  Only its values are read again: they are put in order, or, if
+they are too many for one task, counted into finer buckets first.
+
+Buckets, ranks and results stay in DataFrames, so there may be any number of
+groups.  The source is read twice.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Upper bound on open brackets kept on the driver (keys x probabilities).
-MAX_BRACKETS = 200_000
-# Once the open brackets hold at most this many values in all, they are
-# fetched and finished on the driver instead of another pass.
-SMALL_BAND = 200_000
+from imbalab.operators.joins import join_groups
+from imbalab.sources.workspace import written
 
+#: Buckets for each doubling of the magnitude, and for each round after the first.
+PER_DOUBLING, BINS = 32, 4_096
+#: Different values of one bucket that a task puts in order.
+ORDERED_VALUES = 1_000_000
 
-def _finite(x: Column) -> Column:
-    """``x`` with infinities moved to the largest numbers, so that widths can be computed."""
-    largest = F.lit(sys.float_info.max)
-    return F.greatest(-largest, F.least(largest, x))
 
+def magnitude_bucket(x: Column) -> Column:
+    """A whole number that never falls as ``x`` rises; NaN has the highest, infinity the one below."""
+    size = F.floor(F.log2(F.abs(x)) * PER_DOUBLING) + 2_000 * PER_DOUBLING
+    return (
+        F.when(F.isnan(x), F.lit(1 << 40))
+        .when(F.abs(x) == float("inf"), F.signum(x) * (1 << 39))
+        .when(x == 0, F.lit(0))
+        .otherwise(F.signum(x) * size)
+        .cast("long")
+    )
 
-def target_rank(p: float, n: int) -> int:
-    """Rank of the p-quantile among n sorted values: max(1, ceil(p * n))."""
-    return max(1, math.ceil(p * n - 1e-12))
 
+def _bin(x: Column, low: Column, high: Column) -> Column:
+    """The place of ``x`` among ``BINS`` equal parts of the range from ``low`` to ``high``."""
+    largest = F.lit(sys.float_info.max)
+    x, low, high = (F.greatest(-largest, F.least(largest, c)) * 0.5 for c in (x, low, high))
+    return F.least(F.lit(BINS - 1), F.floor(F.try_divide(x - low, high - low) * BINS)).cast("long")
 
-def exact_quantiles(
-    values: DataFrame,
-    key_cols: Sequence[str],
-    value_col: str,
-    stats: Sequence[Row],
-    probs: Sequence[float],
-    bins: int = 4096,
-) -> DataFrame:
-    """Exact quantiles of ``value_col`` per key.
 
-    ``values`` holds ``key_cols`` and the non-null ``value_col`` (NaN allowed,
-    ranked above every number).  ``stats`` has one row per key with fields
-    ``n`` (non-null values), ``n_nan``, ``lo`` and ``hi`` (min and max of the
-    non-NaN values).  Returns ``key_cols, p, value``: the value at rank
-    ``max(1, ceil(p * n))``; null when the key has no values.
+def exact_quantiles(values: DataFrame, key_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value_col`` for every group: ``key_cols``, ``p`` and ``value``.
+
+    Nulls are left out, and NaN ranks above every number.  The value is the one
+    at rank ``max(1, ceil(p * n))`` of the group's n values.  A group without
+    values gives no rows.  Null is a group like any other.
     """
-    spark = values.sparkSession
     keys = list(key_cols)
-    if not keys:
-        raise ValueError("exact_quantiles needs at least one key column")
-    resolved: dict[tuple, float | None] = {}
-    open_: dict[int, dict] = {}
-    qid = 0
-    for s in stats:
-        kv = tuple(s[k] for k in keys)
-        n, n_nan, lo, hi = s["n"], s["n_nan"], s["lo"], s["hi"]
-        for p in probs:
-            if not n:
-                resolved[kv + (p,)] = None
-                continue
-            r = target_rank(p, n)
-            if r > n - n_nan:
-                resolved[kv + (p,)] = float("nan")
-            elif lo == hi:
-                resolved[kv + (p,)] = float(lo)
-            else:
-                open_[qid] = {"key": kv, "p": p, "lo": float(lo), "hi": float(hi), "r": r}
-                qid += 1
-    if len(open_) > MAX_BRACKETS:
-        raise ValueError(f"too many quantile brackets ({len(open_)}) for one pass")
-
-    cur = values.select(*keys, F.col(value_col).cast("double").alias("_x")).where(~F.isnan("_x"))
-    first = True
-    persisted: list[DataFrame] = []
-    while open_:
-        brackets = _bracket_frame(spark, keys, values.schema, open_)
-        if first:
-            # Null-safe key match, so a null group keeps its values.
-            cond = [cur[k].eqNullSafe(brackets[k]) for k in keys]
-            joined = cur.join(F.broadcast(brackets), on=cond).drop(*[brackets[k] for k in keys])
-        else:
-            joined = cur.join(F.broadcast(brackets.select("_qid", "_lo", "_hi")), on="_qid")
-        joined = joined.where(F.col("_x").between(F.col("_lo"), F.col("_hi"))).select("_qid", "_x", "_lo", "_hi")
-        x, lo, hi = (_finite(F.col(c)) * 0.5 for c in ("_x", "_lo", "_hi"))
-        frac = F.try_divide(x - lo, hi - lo)
-        bucket = (
-            F.when(F.col("_x") >= F.col("_hi"), F.lit(bins - 1))
-            .otherwise(F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.coalesce(F.floor(frac * bins), F.lit(0)))))
-            .cast("int")
-        )
-        hist = joined.groupBy("_qid", bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_bmin"), F.max("_x").alias("_bmax")
-        )
-        w = Window.partitionBy("_qid").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranks = spark.createDataFrame([(q, b["r"]) for q, b in open_.items()], "_qid int, _r long")
-        chosen = (
-            hist.withColumn("_cum", F.sum("_c").over(w))
-            .join(F.broadcast(ranks), "_qid")
-            .where((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-            .select("_qid", (F.col("_cum") - F.col("_c")).alias("_before"), "_bmin", "_bmax", "_c")
-            .collect()
-        )
-        if len(chosen) != len(open_):
-            raise RuntimeError("quantile narrowing lost a bracket; the input changed between passes")
-        next_open: dict[int, dict] = {}
-        for row in chosen:
-            b = open_[row["_qid"]]
-            if row["_bmin"] == row["_bmax"]:
-                resolved[b["key"] + (b["p"],)] = float(row["_bmin"])
-            else:
-                next_open[row["_qid"]] = {
-                    **b,
-                    "lo": float(row["_bmin"]),
-                    "hi": float(row["_bmax"]),
-                    "r": b["r"] - row["_before"],
-                }
-        open_ = next_open
-        first = False
-        band_size = sum(row["_c"] for row in chosen if row["_qid"] in open_)
-        if open_ and band_size <= SMALL_BAND:
-            nb = _bracket_frame(spark, keys, values.schema, open_).select(
-                "_qid", F.col("_lo").alias("_nlo"), F.col("_hi").alias("_nhi")
-            )
-            band = (
-                joined.join(F.broadcast(nb), "_qid")
-                .where(F.col("_x").between(F.col("_nlo"), F.col("_nhi")))
-                .select("_qid", "_x")
-                .collect()
-            )
-            by_q: dict[int, list[float]] = {}
-            for row in band:
-                by_q.setdefault(row["_qid"], []).append(row["_x"])
-            for q, b in open_.items():
-                xs = sorted(by_q.get(q, []))
-                if len(xs) < b["r"]:
-                    raise RuntimeError("quantile band lost values; the input changed between passes")
-                resolved[b["key"] + (b["p"],)] = float(xs[b["r"] - 1])
-            open_ = {}
-        if open_:
-            # Keep only the values still inside their bracket for the next pass.
-            nb = _bracket_frame(spark, keys, values.schema, open_).select(
-                "_qid", F.col("_lo").alias("_nlo"), F.col("_hi").alias("_nhi")
-            )
-            cur = (
-                joined.join(F.broadcast(nb), "_qid")
-                .where(F.col("_x").between(F.col("_nlo"), F.col("_nhi")))
-                .select("_qid", "_x")
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            persisted.append(cur)
-    for df in persisted:
-        df.unpersist()
-
-    key_fields = [values.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField("p", T.DoubleType(), False), T.StructField("value", T.DoubleType(), True)]
-    )
-    rows = [tuple(k[:-1]) + (float(k[-1]), v) for k, v in resolved.items()]
-    return spark.createDataFrame(rows, schema)
-
-
-def _bracket_frame(spark: SparkSession, keys: list[str], schema: T.StructType, open_: dict[int, dict]) -> DataFrame:
-    fields = [T.StructField(k, schema[k].dataType, True) for k in keys] + [
-        T.StructField("_qid", T.IntegerType(), False),
-        T.StructField("_lo", T.DoubleType(), False),
-        T.StructField("_hi", T.DoubleType(), False),
-    ]
-    rows = [tuple(b["key"]) + (q, b["lo"], b["hi"]) for q, b in open_.items()]
-    return spark.createDataFrame(rows, T.StructType(fields))
+    current = values.select(*keys, F.col(value_col).cast("double").alias("_x")).where("_x is not null")
+    current = current.withColumn("_bucket", magnitude_bucket(F.col("_x")))
+    measures = [F.count(F.lit(1)).alias("_held"), F.min("_x").alias("_low"), F.max("_x").alias("_high")]
+
+    group, upto = Window.partitionBy(*keys), Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = current.groupBy(*keys, "_bucket").agg(*measures)
+    counted = counted.withColumn("_upto", F.sum("_held").over(upto.partitionBy(*keys).orderBy("_bucket"))).withColumn("_all", F.sum("_held").over(group))
+    asked = counted.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+    rank = F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("_all") - 1e-12))
+
+    def holding(buckets: DataFrame, wanted: Column) -> DataFrame:
+        """The bucket of each group that holds the wanted rank, and the rank within it."""
+        before = F.col("_upto") - F.col("_held")
+        found = buckets.withColumn("_rank", wanted - before).where((F.col("_rank") > 0) & (F.col("_rank") <= F.col("_held")))
+        return written(found.select(*keys, "p", "_bucket", "_rank", "_held", "_low", "_high"), "quantile-buckets")
+
+    found = None
+    buckets = holding(asked, rank)
+    by_rank = [*keys, "p"]
+    while True:
+        # All values of a bucket are the same, or it has to be looked at more closely.
+        known = buckets.where(F.col("_low") == F.col("_high")).select(*by_rank, F.col("_low").alias("value"))
+        found = known if found is None else found.unionByName(known)
+        open_ = buckets.where(F.col("_low") < F.col("_high"))
+        most = open_.agg(F.max("_held")).first()[0]
+        if most is None:
+            return found
+        inside = join_groups(current, open_.drop("_held"), [c for c in (*keys, "p", "_bucket") if c in current.columns])
+        if most <= ORDERED_VALUES:
+            counts = inside.groupBy(*by_rank, "_rank", "_x").agg(F.count(F.lit(1)).alias("_held"))
+            counts = counts.withColumn("_upto", F.sum("_held").over(upto.partitionBy(*by_rank).orderBy("_x")))
+            hit = (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_held") < F.col("_rank"))
+            return found.unionByName(counts.where(hit).select(*by_rank, F.col("_x").alias("value")))
+        finer = _bin(F.col("_x"), F.col("_low"), F.col("_high"))
+        current = written(inside.select(*by_rank, "_rank", "_x", finer.alias("_bucket")), "quantile-values")
+        counted = current.groupBy(*by_rank, "_rank", "_bucket").agg(*measures)
+        counted = counted.withColumn("_upto", F.sum("_held").over(upto.partitionBy(*by_rank).orderBy("_bucket"))).withColumnRenamed("_rank", "_wanted")
+        buckets = holding(counted, F.col("_wanted"))
+        current = current.drop("_rank")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from imbalab.operators.neighbors import assemble_features, disassemble_features, knn_exact
 from imbalab.operators.pairs import nearest_pairs_global
-from imbalab.operators.profile import join_groups
+from imbalab.operators.joins import join_groups
 from imbalab.operators.sampling import minority_class
 from imbalab.operators.setops import union_distinct
 from imbalab.sources.workspace import written

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imbalab.functions.scalars import FEATURES_TXN
 from imbalab.operators.dedupe import dedupe_deliveries, exact_duplicates
+from imbalab.operators.drift import distribution_drift
 from imbalab.operators.joins import skew_split_join
 from imbalab.operators.profile import (
     ContinuousMetric,
@@ -22,6 +25,8 @@ from imbalab.sources.tables import read_table
 from imbalab.sources.workspace import written
 
 TXN_DISCRETE = ["class", "channel"]
+#: Weeks are counted from this moment.
+FIRST_WEEK = datetime.datetime(2026, 2, 1)
 CARDHOLDER_TEXT = ["issuer_country", "segment", "age_band"]
 
 
@@ -82,6 +87,15 @@ def tail_profile_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_continuous(read_table(spark, base_dir, "card_txn"), FEATURES_TXN, metrics)
 
 
+def feature_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each component and the amount have moved in each week since the first one."""
+    txn = deduplicated_transactions(spark, base_dir, ["event_ts", *FEATURES_TXN])
+    start = F.lit(FIRST_WEEK)
+    week = (F.floor(F.timestamp_diff("SECOND", start, F.col("event_ts")) / (7 * 86_400)) + 1).cast("int")
+    weekly = txn.where(F.col("event_ts") >= start).withColumn("week", week)
+    return distribution_drift(weekly, "week", 1, FEATURES_TXN)
+
+
 def holder_join_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the transactions of each card-holder segment; cards without a known holder are a group of their own."""
     holders = read_table(spark, base_dir, "cardholder").select("card_id", "issuer_country", "segment", F.lit(True).alias("has_holder"))

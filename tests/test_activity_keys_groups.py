@@ -14,6 +14,7 @@ from imbalab.operators import block_search, dedupe
 from imbalab.operators.activity import recent_activity
 from imbalab.operators.boosting import BoostParams, feature_importance, fit_boosted, tree_nodes
 from imbalab.operators.correlation import corr_matrix
+from imbalab.operators.drift import distribution_drift
 from imbalab.operators.neighbors import knn_exact
 from imbalab.operators.profile import profile_continuous, profile_discrete, sql_metric
 from imbalab.plans import boost_jobs, card_behaviour, card_profiles, neighbour_jobs
@@ -189,3 +190,20 @@ def test_neighbours_within_groups(spark, monkeypatch):
 
 def test_oversampling_by_entry_mode_matches_sql(spark, sf001):
     assert assert_same_rows(neighbour_jobs.channel_smote_job(spark, sf001), neighbour_jobs.CHANNEL_SMOTE_JOB_SQL, sf001) > 0
+
+
+def test_drift_equals_plain_distances(spark):
+    draw = np.random.default_rng(6)
+    rows = [(int(w), *(None if draw.random() < 0.1 else float("nan") if draw.random() < 0.1 else round(float(draw.normal(w * shift)), 1) for shift in (0, 0.3)), 1.0 if w == 3 else None)
+            for w in draw.integers(1, 5, 900)] + [(None, 0.0, 0.0, 0.0), (9, None, None, 2.0)]
+    df = spark.createDataFrame(rows, "week int, a double, b double, c double").repartition(6)
+    got = {(r.week, r.variableName): tuple(r)[2:] for r in distribution_drift(df, "week", 1, ["a", "b", "c"]).collect()}
+    assert set(got) == {(w, c) for w in (2, 3, 4, 9) for c in "abc"}
+    for (week, name), found in got.items():
+        column = {w: [r["abc".index(name) + 1] for r in rows if r[0] == w] for w in (1, week)}
+        one, other = (np.sort([v for v in column[w] if v is not None and v == v]) for w in (1, week))
+        apart = None
+        if len(one) and len(other):
+            every = np.concatenate([one, other])
+            apart = pytest.approx(np.abs(np.searchsorted(one, every, "right") / len(one) - np.searchsorted(other, every, "right") / len(other)).max())
+        assert found == (len(other), pytest.approx(1 - len(other) / len(column[week])), apart)

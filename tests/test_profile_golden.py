@@ -49,22 +49,19 @@ def test_rounding_is_half_even(spark):
     assert profile_continuous(df, ["v"], ["mean"]).first()["mean"] == 0.062
 
 
-@pytest.mark.parametrize("small_band", [0, 200_000])
-def test_exact_quantiles_match_sorting(spark, monkeypatch, small_band):
+@pytest.mark.parametrize("ordered_values", [1, 100, 1_000_000])
+def test_exact_quantiles_match_sorting(spark, monkeypatch, ordered_values):
     import random
 
     from imbalab.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "SMALL_BAND", small_band)
+    monkeypatch.setattr(quantiles, "ORDERED_VALUES", ordered_values)
+    monkeypatch.setattr(quantiles, "BINS", 8)
 
     rnd = random.Random(7)
     values = [round(rnd.gauss(0, 1), 2) for _ in range(3000)] + [5.0] * 1000
     df = spark.createDataFrame([(("a" if i % 3 else "b"), v) for i, v in enumerate(values)], "g string, x double")
-    stats = [
-        {"g": r["g"], "n": r["n"], "n_nan": 0, "lo": r["lo"], "hi": r["hi"]}
-        for r in df.groupBy("g").agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
-    ]
-    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, ["g"], "x", stats, [0.1, 0.5, 0.9], bins=8).collect()}
+    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9]).collect()}
     for g in ("a", "b"):
         xs = sorted(v for i, v in enumerate(values) if ("a" if i % 3 else "b") == g)
         for p in (0.1, 0.5, 0.9):
@@ -149,14 +146,21 @@ def test_metrics_to_rows_reshapes_a_wide_aggregate(xyk):
     assert rows == {"x": (1.0, 10.0), "y": (1.0, 7.0)}
 
 
-def test_exact_quartiles_with_infinities(spark, monkeypatch):
-    from pyspark.sql import Row
-
+@pytest.mark.parametrize("ordered_values", [1, 1_000_000])
+def test_exact_quartiles_with_infinities(spark, monkeypatch, ordered_values):
     from imbalab.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "SMALL_BAND", 0)
+    monkeypatch.setattr(quantiles, "ORDERED_VALUES", ordered_values)
+    monkeypatch.setattr(quantiles, "BINS", 16)
     values = [float("-inf")] * 3 + [float(i) for i in range(55)] + [float("inf")] * 3
     df = spark.createDataFrame([("a", v) for v in values], "k string, x double")
-    stats = [Row(k="a", n=61, n_nan=0, lo=float("-inf"), hi=float("inf"))]
-    found = {r["p"]: r["value"] for r in quantiles.exact_quantiles(df, ["k"], "x", stats, [0.01, 0.25, 0.5, 0.99], bins=16).collect()}
+    found = {r["p"]: r["value"] for r in quantiles.exact_quantiles(df, ["k"], "x", [0.01, 0.25, 0.5, 0.99]).collect()}
     assert found == {0.01: float("-inf"), 0.25: 12.0, 0.5: 27.0, 0.99: float("inf")}
+
+
+def test_quartiles_of_a_hundred_thousand_groups(spark):
+    df = spark.range(400_000).select((F.col("id") % 100_000).alias("g"), (F.col("id") / 3).alias("x"))
+    rows = profile_continuous(df, ["x"], ["count", "median"], group_cols=["g"])
+    # Four values each: g, g + 100,000 and so on, by 3.  The second is the median.
+    wrong = rows.where((F.col("count") != 4) | (F.abs(F.col("median") - (F.col("g") + 100_000) / 3) > 1e-3))
+    assert rows.count() == 100_000 and wrong.count() == 0
