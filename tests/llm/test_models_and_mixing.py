@@ -1,6 +1,7 @@
 """Mixing against a plain calculation, chat formatting by round trip, models by held-out accuracy."""
 
 import hashlib
+import os
 import re
 import zlib
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from imbalab.llm import chat_format, jobs, language, mixing, quality
+from imbalab.llm import chat_format, jobs, language, mixing, quality, staging
 
 
 def targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -151,3 +152,20 @@ def test_pipeline_takes_odd_and_empty_tables(spark, odd_docs, no_docs, tables):
             assert after.columns == docs.columns
             docs = corpus_pipeline.staged(after, "test-stage")
         corpus_pipeline.STAGES[-1][1](spark, docs, tables[0]).count()
+
+
+def test_missing_languages_are_filled_in(spark):
+    # Made-up words of two languages that share no letters.
+    rows = [(i, " ".join([("abc" if i % 2 else "xyz") * 2] * 8), ("ab" if i % 2 else "xy") if i < 30 else None, "clash") for i in range(40)] + [(99, "123", None, "clash")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _language string")
+    kept = language.keep_identified(docs, language.fit_languages(docs))
+    assert kept.columns == docs.columns
+    assert {r.doc_id: (r.lang, r._language) for r in kept.collect()} == {i: ("ab" if i % 2 else "xy", "clash") for i in range(40)}
+
+
+def test_recorded_folders_go_unless_still_read(spark):
+    with staging.recorded_folders() as folders:
+        one, two = (staging.staged(spark.range(n), "kept-or-not") for n in (3, 5))
+    staging.discard(spark, folders, needed_by=two.filter("id > 1"))
+    assert two.count() == 5 and len(folders) == 2
+    assert not os.path.exists(folders[0].removeprefix("file:")) and os.path.exists(folders[1].removeprefix("file:"))
