@@ -24,7 +24,7 @@ from imbalab.operators.profile import select_existing
 
 _STAT_SCHEMA = (
     "i int, j int, n double, mx double, my double, m2x double, m2y double, c double, "
-    "nan double, lox double, hix double"
+    "nan double, lox double, hix double, loy double, hiy double"
 )
 
 
@@ -107,6 +107,7 @@ def _partition_moments(d: int):
         cols = {"i": pa.array(ii.ravel().astype(np.int32)), "j": pa.array(jj.ravel().astype(np.int32))}
         for k in ("n", "mx", "my", "m2x", "m2y", "c", "nan", "lox", "hix"):
             cols[k] = pa.array(acc[k].ravel())
+        cols["loy"], cols["hiy"] = (pa.array(acc[k].T.ravel()) for k in ("lox", "hix"))
         yield pa.RecordBatch.from_pydict(cols)
 
     return run
@@ -142,11 +143,9 @@ def corr_pairs_indexed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum("nan").alias("nan"),
         F.min("lox").alias("lox"),
         F.max("hix").alias("hix"),
+        F.min("loy").alias("loy"),
+        F.max("hiy").alias("hiy"),
     )
-    other = merged.select(
-        F.col("i").alias("_j"), F.col("j").alias("_i"), F.col("lox").alias("loy"), F.col("hix").alias("hiy")
-    )
-    both = merged.join(other, (merged["i"] == other["_i"]) & (merged["j"] == other["_j"]))
     s = F.col("s")
     raw = F.try_divide(s["c"], F.sqrt(s["m2x"] * s["m2y"]))
     r = (
@@ -156,7 +155,7 @@ def corr_pairs_indexed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
     )
     # The upper triangle is computed once and mirrored, so r(a, b) == r(b, a) exactly.
-    upper = both.where(F.col("i") <= F.col("j")).select("i", "j", r.cast("double").alias("r"))
+    upper = merged.where(F.col("i") <= F.col("j")).select("i", "j", r.cast("double").alias("r"))
     lower = upper.where(F.col("i") < F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
     return upper.unionByName(lower)
 
