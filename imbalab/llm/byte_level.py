@@ -1,4 +1,4 @@
-"""What byte-level BPE tokenizer files have in common."""
+"""What byte-level BPE tokenizer files have in common, and which kind a file is."""
 
 from __future__ import annotations
 
@@ -24,3 +24,13 @@ def is_byte_level(spec: dict) -> bool:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     return (model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space") and not spec["normalizer"] and not model.get("end_of_word_suffix"))
+
+
+def word_end_pattern(spec: dict) -> str | None:
+    """How a parsed tokenizer file finds its words, if it lower-cases them, drops white space and marks their ends; else null."""
+    model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    changes = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+    if (model["type"] != "BPE" or not model.get("end_of_word_suffix") or changes != ["NFC", "Replace", "Lowercase"]
+            or [s["type"] for s in steps] != ["Split", "ByteLevel"] or not steps[0]["invert"] or steps[0]["behavior"] != "Removed" or steps[1]["add_prefix_space"]):
+        return None
+    return steps[0]["pattern"].get("Regex")

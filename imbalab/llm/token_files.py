@@ -33,6 +33,8 @@ from imbalab.llm.token_ids import encoder
 NO_ID = -(2**63)
 #: Documents that one task reads back at a time.
 READ_DOCS = 20_000
+#: Tokens that one task reads back, on average.
+READ_TOKENS = 8_000_000
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -117,5 +119,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                          pa.array([ids[a - own[0] : b - own[0]].tobytes() for a, b in zip(own[:-1], own[1:], strict=True)], pa.binary())],
                         ["doc_id", "start", "ids"])
 
-    return slices.repartition("name", "first").mapInArrow(read, "doc_id long, start long, ids binary")
+    # The slices themselves are tiny; the tasks are counted by what they read.
+    tasks = (manifest.agg(F.sum("n_tokens")).first()[0] or 0) // READ_TOKENS + 1
+    return slices.repartition(tasks, "name", "first").mapInArrow(read, "doc_id long, start long, ids binary")
 

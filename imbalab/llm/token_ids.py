@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from imbalab.llm.byte_level import WORDS, byte_symbols, is_byte_level
-from imbalab.llm.segments import SegmentCache
+from imbalab.llm.byte_level import WORDS, byte_symbols, is_byte_level, word_end_pattern
+from imbalab.llm.segments import SegmentCache, windows
 
 
 class TextEncoder:
@@ -22,26 +23,10 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._model = self._tokenizer.model
-        spec = json.loads(self._tokenizer.to_str())
-        # Then a word of ASCII letters is one entry of the model in lower case, whatever stands around it.
-        self._lower_words = bool(spec["model"].get("end_of_word_suffix")) and {"type": "Lowercase"} in (spec["normalizer"] or {}).get("normalizers", [])
         self._cache = SegmentCache(self._encode_segments, b"".join)
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
 
     def _encode_segments(self, parts: list[str]) -> list[bytes]:
-        if not self._lower_words:
-            return self._encode_any(parts)
-        words = [p.lstrip(" ") for p in parts]
-        plain = [w.isascii() and w.isalpha() for w in words]
-        others = iter(self._encode_any([p for p, simple in zip(parts, plain, strict=True) if not simple]))
-        return [self._encode_word(w.lower()) if simple else next(others) for w, simple in zip(words, plain, strict=True)]
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = [t.id for t in self._model.tokenize(word)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _encode_any(self, parts: list[str]) -> list[bytes]:
         found = []
         for i in range(0, len(parts), 10_000):
             many = parts[i : i + 10_000]
@@ -82,10 +67,65 @@ class ByteLevelEncoder:
                 yield self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
+class WordEndEncoder:
+    """The same for a lower-casing BPE file with word ends, by the faster library.
+
+    Every word is followed by a zero byte that stands for its end.  A byte and
+    this mark are merged before anything else, and the merges of the file follow
+    in their order.
+    """
+
+    _LONG_WORD = 2000
+    #: Texts with other characters go to the tokenizers library if they hold zero bytes or unassigned characters,
+    #: or are not in normal form: it may know another version of Unicode.
+    _RARE = re.compile("[^\x01-\u0530]")
+
+    def __init__(self, tokenizer_file: str, spec: dict):
+        self._file = tokenizer_file
+        self._special = [t["content"] for t in spec["added_tokens"]]
+        self._words = regex.compile(word_end_pattern(spec))
+        vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        byte = {s: bytes([b]) for b, s in enumerate(byte_symbols())}
+        tokens = [*byte, *(s + end for s in byte), *(a + b for a, b in spec["model"]["merges"])]
+        ranks = {b"".join(map(byte.__getitem__, t.removesuffix(end))) + b"\0" * t.endswith(end): i for i, t in enumerate(tokens)}
+        self._ids = np.array([vocabulary[t] for t in tokens], "<u4")
+        self._encoding = tiktoken.Encoding("word-ends", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.vocabulary_size = 1 + max(*vocabulary.values(), *(t["id"] for t in spec["added_tokens"]))
+
+    @cached_property
+    def _whole(self) -> TextEncoder:
+        return TextEncoder(self._file)
+
+    def _is_plain(self, text: str) -> bool:
+        if any(s in text for s in self._special):
+            return False
+        if not self._RARE.search(text):
+            return True
+        return unicodedata.is_normalized("NFC", text) and not any(c == "\0" or unicodedata.category(c) == "Cn" for c in set(text))
+
+    def _encode_plain(self, text: str) -> bytes:
+        # A sigma at the end of a word is lowered like any other.
+        words = self._words.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        if not words:
+            return b""
+        if max(map(len, words)) >= self._LONG_WORD:
+            return next(self._whole.encode([text]))
+        return self._ids[self._encoding.encode_to_numpy("\0".join(words) + "\0")].tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for text in texts:
+            if self._is_plain(text):
+                yield b"".join(map(self._encode_plain, windows(text)))
+            else:
+                yield from self._whole.encode([text])
+
+
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> TextEncoder | ByteLevelEncoder:
+def encoder(tokenizer_file: str) -> TextEncoder | ByteLevelEncoder | WordEndEncoder:
     """The encoder of this Python worker for a file; one thread, since Spark runs a task per core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = json.load(f)
-    return ByteLevelEncoder(tokenizer_file, spec) if is_byte_level(spec) else TextEncoder(tokenizer_file)
+    if is_byte_level(spec):
+        return ByteLevelEncoder(tokenizer_file, spec)
+    return WordEndEncoder(tokenizer_file, spec) if word_end_pattern(spec) else TextEncoder(tokenizer_file)

@@ -34,6 +34,19 @@ def test_segment_ids_equal_ids_of_the_whole_text(name, texts, tokenizer_dir, mon
     assert [np.frombuffer(i, "<u4").tolist() for i in TextEncoder(path).encode(texts)] == want
 
 
+def test_ids_of_words_with_ends_equal_the_library(tokenizer_dir, monkeypatch):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    every = [f"a{chr(c)}b{chr(c)} \u0301{chr(c)}\u0323" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    rng = random.Random(8)
+    # Invented words.
+    every += [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 14))) for _ in range(40)) for _ in range(500)]
+    every += ["", " \n", "a\0b", "y" * 2500 + " \u03a3\u03a3", "x<|endoftext|>Y"]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(every, add_special_tokens=False)]
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder(path).encode(every)] == want
+    monkeypatch.setattr(segments.windows, "__defaults__", (7,))
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder(path).encode(every[-505:])] == want[-505:]
+
+
 def test_counts_equal_the_library(texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     want = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
