@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imbalab.llm.staging import staged
@@ -24,6 +24,8 @@ from imbalab.llm.token_ids import encoder
 
 #: Tokens that a task holds while it packs them.
 WINDOW_TOKENS = 8_000_000
+#: The same where sequences follow the order of the documents: those of one window mix.
+ORDERED_TOKENS = 100_000
 
 
 class _Shelves:
@@ -115,7 +117,7 @@ def pack_sizes(sizes: list[int], capacity: int) -> list[list[int]]:
 PACKED = "doc_id {id}, piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
 
 
-def _pack(pieces: Iterator[tuple], capacity: int, first_sequence: int) -> Iterator[list[tuple]]:
+def _pack(pieces: Iterator[tuple], capacity: int, first_sequence: int, window: int) -> Iterator[list[tuple]]:
     """Rows of packed pieces; what is not full moves on to the next window of pieces."""
     sequence, held, tokens, more = first_sequence, [], 0, True
     while more:
@@ -124,7 +126,7 @@ def _pack(pieces: Iterator[tuple], capacity: int, first_sequence: int) -> Iterat
         if more:
             held.append(piece)
             tokens += piece[3]
-        if tokens < WINDOW_TOKENS and more:
+        if tokens < window and more:
             continue
         rows, later = [], []
         for members in pack_sizes([p[3] for p in held], capacity):
@@ -138,7 +140,7 @@ def _pack(pieces: Iterator[tuple], capacity: int, first_sequence: int) -> Iterat
                 offset += held[i][3]
             sequence += 1
         # A window without full sequences cannot wait for ever: its pieces leave half of the window free at least.
-        if more and sum(p[3] for p in later) > WINDOW_TOKENS // 2:
+        if more and sum(p[3] for p in later) > window // 2:
             for members in pack_sizes([p[3] for p in later], capacity):
                 offset = 0
                 for i in members:
@@ -178,7 +180,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: in
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", position: Column | None = None) -> DataFrame:
     """Tokenize documents and pack them into as few sequences of ``capacity`` tokens as possible.
 
     A document is its ids followed by ``end_id``.  Only a document longer than
@@ -189,11 +191,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     32-bit), ``sequence_id`` and ``offset`` (its place in the sequence;
     offsets of a sequence have no gaps).
 
+    With ``position``, the sequences in order of their ids follow the documents
+    in order of that column: only documents close to each other share a
+    sequence.  Each task may then leave some sequences partly empty.
+
     A null or empty text is the end id alone.  Repeated rows and rows without
     an id are packed like any other.  An empty table gives no rows.  Other
     columns are not read, so their names do not matter.
     """
-    source = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").cast("string").alias("text"))
+    source = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").cast("string").alias("text"), (F.lit(0) if position is None else position).alias("position"))
+    if position is not None:
+        source = source.repartitionByRange("position").sortWithinPartitions("position")
+    source, window = source.drop("position"), WINDOW_TOKENS if position is None else ORDERED_TOKENS
     schema = PACKED.format(id=source.schema["doc_id"].dataType.simpleString())
 
     def first_pass(batches):
@@ -202,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
         if head is None:
             return
         rows = _pieces((b for part in ([head], batches) for b in part), tokenizer_file, capacity, end_id)
-        yield from _batches(_pack(rows, capacity, TaskContext.get().partitionId() << 32), _arrow_schema(head.schema.field(0).type))
+        yield from _batches(_pack(rows, capacity, TaskContext.get().partitionId() << 32, window), _arrow_schema(head.schema.field(0).type))
 
     def second_pass(batches):
         batches = iter(batches)
@@ -211,8 +220,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
             return
         rows = (r for part in ([head], batches) for b in part for r in zip(*(c.to_pylist() for c in b.columns[:5]), strict=True))
         # Numbers below zero cannot meet those of the first pass.
-        yield from _batches(_pack(rows, capacity, -(TaskContext.get().partitionId() + 1) << 32), _arrow_schema(head.schema.field(0).type))
+        yield from _batches(_pack(rows, capacity, -(TaskContext.get().partitionId() + 1) << 32, window), _arrow_schema(head.schema.field(0).type))
 
+    if position is not None:
+        return source.mapInArrow(first_pass, schema).drop("open")
     packed = staged(source.mapInArrow(first_pass, schema), "packed")
     left = packed.filter("open")
     tokens = left.agg(F.sum("length")).first()[0] or 0

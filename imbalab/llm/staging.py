@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from imbalab.sources.workspace import fresh_dir
 
@@ -30,6 +31,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(landed(df, name))
 
 
+def stored_position(table: DataFrame) -> Column:
+    """Each row's place in the order in which a table read from Parquet files was written."""
+    place = table.metadataColumn("_metadata")
+    # Names of equal length count the writing tasks in order.
+    return F.struct(F.length(place["file_name"]), place["file_name"], place["row_index"])
+
+
 @contextmanager
 def recorded_folders() -> Iterator[list[str]]:
     """Lists the folders that :func:`landed` writes in the meantime."""
