@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from imbalab.llm import exact_dedup, language, mixing, ngram_join, packing
 from imbalab.llm.jobs import tokenizer_file
-from imbalab.llm.staging import discard, recorded_folders, staged
+from imbalab.llm.staging import discard, recorded_folders, staged, stored_position
 from imbalab.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -65,8 +65,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_clean_first
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048)
+    """Pack the documents into training sequences of 2,048 tokens, numbered in the order in which ``docs`` was written.
+
+    Null and empty texts are an end mark alone.  A table that is not read from files has no order.
+    """
+    position = stored_position(docs) if docs.inputFiles() else None
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048, position=position)
 
 
 STAGES = [
