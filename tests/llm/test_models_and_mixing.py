@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,18 @@ def test_pipeline_takes_odd_and_empty_tables(spark, odd_docs, no_docs, tables):
         corpus_pipeline.STAGES[-1][1](spark, docs, tables[0]).count()
 
 
+def test_packed_sequences_follow_the_training_order(spark, tables):
+    docs = spark.read.parquet(f"{tables[1]}/documents.parquet")
+    mixed = corpus_pipeline.staged(corpus_pipeline.mix_sources(spark, docs, tables[1]), "test-mixed")
+    order = [r.doc_id for r in mixing.training_order(mixing.mix_sources(docs)).select("doc_id").collect()]
+    places = {i: p for p, i in enumerate(order) if order.count(i) == 1}
+    packed = corpus_pipeline.pack_sequences(spark, mixed, tables[1]).select("doc_id", "length", "sequence_id").collect()
+    pairs = [(places[r.doc_id], r.sequence_id) for r in packed if r.doc_id in places]
+    ranks = np.argsort(np.argsort(np.array(pairs), axis=0, kind="stable"), axis=0)
+    assert np.corrcoef(ranks.T)[0, 1] > 0.9
+    assert len({r.sequence_id for r in packed}) <= 1.05 * sum(r.length for r in packed) / 2048 + 8
+
+
 def test_missing_languages_are_filled_in(spark):
     # Made-up words of two languages that share no letters.
     rows = [(i, " ".join([("abc" if i % 2 else "xyz") * 2] * 8), ("ab" if i % 2 else "xy") if i < 30 else None, "clash") for i in range(40)] + [(99, "123", None, "clash")]
