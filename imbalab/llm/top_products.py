@@ -126,8 +126,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
     for cell, pivot, low, high in placed.select("cell", "table").mapInArrow(spans, "cell long, pivot long, low double, high double").groupBy("cell", "pivot").agg(F.min("low"), F.max("high")).collect():
         span[:, cell, pivot] = low, high
     groups = placed.filter("asks").count() // QUERY_ROWS + 1
-    blocks = F.element_at(F.array(*[F.lit(sizes.get(c, 0) // BLOCK_ROWS + 1) for c in range(PIVOTS)]), F.col("cell").cast("int") + 1)
-    at_home = placed.select("cell", F.pmod(F.xxhash64("row"), blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "row", "id", "whole", "table")
+    blocks = F.element_at(F.array(*[F.lit(sizes.get(c, 0) // BLOCK_ROWS + 1) for c in range(PIVOTS)]), F.col("cell").cast("int") + 1).cast("long")
+    # Both sides of the search number blocks and groups as long: equal numbers of different types are dealt to different tasks.
+    at_home = placed.select("cell", F.pmod(F.xxhash64("row"), blocks).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"), "row", "id", "whole", "table")
 
     def compare(queries: pa.Table, home: pa.Table) -> pa.Table:
         rows, ids = home.column("row").to_numpy(), home.column("id")

@@ -138,6 +138,18 @@ def test_largest_products_equal_those_of_all_rows(spark, monkeypatch):
     assert search(vectors.limit(0)) == []
 
 
+def test_products_are_found_when_blocks_are_spread_over_many_tasks(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=6).tolist()) for i in range(500)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = top_products.top_products(vectors, F.col("vec_id") % 50 == 0, k=5, scale=256).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, got), key=str) == plain_products(rows, 5, 256)
+
+
 def test_far_cells_are_left_out_without_a_loss():
     draw = np.random.default_rng(2)
     vectors = np.round(draw.normal(size=(500, 4)) * 50)
