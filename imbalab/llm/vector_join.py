@@ -1,92 +1,51 @@
 """Near-duplicate vectors: an exact self-join on cosine similarity.
 
-Unit vectors with cosine c lie at a squared distance of 2 - 2c.  All vectors
-are turned by the same random rotation, which spreads their differences evenly,
-and their coordinates are split into a few subspaces.  Each subspace gets a
-share of the squared distance by its number of coordinates.  Two vectors within
-the whole distance are within the share in at least one subspace, so joining
-every subspace by its share finds all pairs, which are then verified on all
-coordinates.
-
-The range join of a subspace uses square cells over its first two coordinates:
-a vector is at home in one cell and visits those that a partner may be at home
-in.  Links are not listed; tasks return a vector's number of links and its
+Equal vectors are joined as one.  The different ones are packed into blocks,
+and every two blocks are compared by matrix products.  These are in single
+precision, which settles all pairs except those very close to the limit; the
+rest are computed again in double precision.
+
+The blocks are stored once.  A task reads those that it compares from there, so
+what is written grows with the number of vectors, not with that of the
+comparisons.  Links are not listed; tasks return a vector's number of links and its
 place in the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from imbalab.llm.components import components, first_linked
 from imbalab.llm.staging import staged
 
-SUBSPACES = 4
-#: Vectors at home in a cell, and visitors, that one task compares at a time.
-HOME_ROWS, VISITOR_ROWS = 8_192, 16_384
-CELL = ["dim", "space", "cx", "cy"]
-_SLACK = 1 + 1e-9
-
-
-@lru_cache(maxsize=4)
-def rotation(dim: int) -> np.ndarray:
-    """A fixed random rotation."""
-    q, r = np.linalg.qr(np.random.default_rng(7).normal(size=(dim, dim)))
-    return q * np.sign(np.diag(r))
-
-
-def subspaces(dim: int) -> list[slice]:
-    """The coordinates of each subspace."""
-    ends = np.linspace(0, dim, min(SUBSPACES, dim) + 1).astype(int)
-    return [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-
-
-def _visits(vectors: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray, bool]]:
-    """(vector numbers, subspace, cell, cell, at home) for every cell that vectors are in or near to."""
-    dim = vectors.shape[1]
-    for s, part in enumerate(subspaces(dim)):
-        share = limit * (part.stop - part.start) / dim * _SLACK + 1e-12
-        width = 2 * np.sqrt(share)
-        first = vectors[:, part][:, :2]
-        if first.shape[1] == 1:
-            first = np.hstack([first, np.zeros_like(first)])
-        cell = np.floor(first / width).astype(int)
-        gap = first - cell * width
-        away = {-1: gap**2, 0: np.zeros_like(gap), 1: (width - gap) ** 2}
-        for x in away:
-            for y in away:
-                near = np.flatnonzero(away[x][:, 0] + away[y][:, 1] <= share)
-                yield near, s, cell[near, 0] + x, cell[near, 1] + y, x == y == 0
-
-
-def _cell_links(home: np.ndarray, home_ids: np.ndarray, visitors: np.ndarray, visitor_ids: np.ndarray, space: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Linked (home, visitor) numbers whose first subspace within its share is this one."""
-    dim, limit = home.shape[1], 2 - 2 * cosine
-    parts = subspaces(dim)
-    shares = np.array([limit * (p.stop - p.start) / dim * _SLACK + 1e-12 for p in parts])
-    part = parts[space]
-    # One product gives (share - squared distance) / 2, a little too large so that rounding loses nothing.
-    a, b = home[:, part], visitors[:, part]
-    left = np.hstack([a, (shares[space] - (a**2).sum(1, keepdims=True)) / 2 + 1e-5, np.ones((len(a), 1))]).astype(np.float32)
-    right = np.hstack([b, np.ones((len(b), 1)), -(b**2).sum(1, keepdims=True) / 2]).astype(np.float32).T.copy()
-    found = []
-    for i in range(0, len(home), 256):
-        x, y = np.nonzero(left[i : i + 256] @ right >= 0)
-        for k in range(0, len(x), 100_000):
-            h, v = x[k : k + 100_000] + i, y[k : k + 100_000]
-            squares = (home[h] - visitors[v]) ** 2
-            within = np.stack([squares[:, p].sum(1) for p in parts], 1) <= shares
-            own = within[:, space] & ~within[:, :space].any(1) & (home_ids[h] != visitor_ids[v])
-            h, v = h[own], v[own]
-            linked = np.einsum("ij,ij->i", home[h], visitors[v]) >= cosine
-            found.append((h[linked], v[linked]))
-    return tuple(np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
+#: Vectors in a block, and those of the other block that are compared with them at a time.
+HOME_ROWS, VISITOR_ROWS = 8_192, 512
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in double precision, at length 1."""
+    vectors = vectors.astype(float)
+    vectors /= np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _linked(home: np.ndarray, narrow: np.ndarray, visitors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(visitor, home) numbers of unit vectors with a cosine of at least ``cosine``.  ``narrow`` is ``home`` in single precision."""
+    rough = visitors.astype(np.float32) @ narrow.T
+    slack = 1.2e-7 * (home.shape[1] + 8)  # more than single precision can be off
+    v, h = np.nonzero(rough >= cosine - slack)
+    near = np.flatnonzero(rough[v, h] <= cosine + slack)
+    linked = np.ones(len(v), bool)
+    for k in range(0, len(near), 100_000):
+        some = near[k : k + 100_000]
+        linked[some] = np.einsum("ij,ij->i", home[h[some]], visitors[v[some]]) >= cosine
+    return v[linked], h[linked]
 
 
 def join_near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -103,61 +62,77 @@ def join_near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str =
     table gives no rows.  Other columns are not read.
     """
     vector = F.col("vector")
-    rows = vectors.select(F.col(f"`{id_column}`").alias("vec_id"), F.col(f"`{vector_column}`").cast("array<double>").alias("vector"))
-    rows = rows.withColumn("vector", F.when(F.forall(vector, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0), vector))
+    # Single-precision vectors stay as they are until they are compared: this halves what is stored.
+    single = vectors.select(F.col(f"`{vector_column}`")).schema[0].dataType == T.ArrayType(T.FloatType())
+    kind, dtype = ("float", np.float32) if single else ("double", np.float64)
+    rows = vectors.select(F.col(f"`{id_column}`").alias("vec_id"), F.col(f"`{vector_column}`").cast(f"array<{kind}>").alias("vector"))
+    # Adding zero turns -0.0 into 0.0.
+    rows = rows.withColumn("vector", F.when(F.forall(vector, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0), F.transform(vector, lambda v: v + F.lit(0).cast(kind))))
+    digest = F.unhex(F.sha2(vector.cast("string"), 256)).alias("digest")
     nodes = staged(rows.filter("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-                   .withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
+                   .select(F.monotonically_increasing_id().alias("node"), digest, "first", "copies", "vector"), "vector-nodes")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[tuple]] = {}  # for each length: numbers, copies and vectors of the next block
+
+        def block(dim: int) -> pa.RecordBatch:
+            node, copies, values = (np.concatenate(part) for part in zip(*waiting.pop(dim), strict=True))
+            return pa.RecordBatch.from_pydict({"dim": [dim], "block": [int(node[0])], "nodes": [node.tobytes()], "copies": [copies.tobytes()], "vectors": [values.tobytes()]})
 
-    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, many = batch.column("node").to_numpy(), batch.column("vector")
-            lengths = many.value_lengths().to_numpy()
-            for dim in np.unique(lengths):
-                own = np.flatnonzero(lengths == dim)
-                unit = many.take(pa.array(own)).flatten().to_numpy().reshape(-1, dim)
-                unit = unit / np.abs(unit).max(1, keepdims=True)
-                unit = unit / np.linalg.norm(unit, axis=1, keepdims=True) @ rotation(int(dim))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array([u.tobytes() for u in unit], pa.binary())], ["node", "unit"])
-
-    units = staged(nodes.select("node", "vector").mapInArrow(turn, "node long, unit binary"), "vector-units")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for dim in np.unique(lengths).tolist():
+                own = batch.filter(pa.array(lengths == dim))
+                values = own.column("vector").flatten().to_numpy().astype(dtype).reshape(-1, dim)
+                start = 0
+                while start < len(values):
+                    parts = waiting.setdefault(dim, [])
+                    end = start + HOME_ROWS - sum(len(p[0]) for p in parts)
+                    parts.append((own.column("node").to_numpy()[start:end], own.column("copies").to_numpy()[start:end], values[start:end]))
+                    if end <= len(values):
+                        yield block(dim)
+                    start = end
+        for dim in list(waiting):
+            yield block(dim)
+
+    blocks = staged(nodes.select("node", "copies", "vector").mapInArrow(pack, "dim long, block long, nodes binary, copies binary, vectors binary"), "vector-blocks")
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
+    # Every task reads its two parts of the stored blocks; nothing is shuffled.
+    pairs = blocks.join(others.hint("shuffle_replicate_nl"), (F.col("dim") == F.col("other_dim")) & (F.col("block") <= F.col("other_block")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, many = batch.column("node").to_numpy(), batch.column("unit").to_pylist()
-            lengths = np.array([len(u) for u in many])
-            for size in np.unique(lengths):
-                own = np.flatnonzero(lengths == size)
-                for near, space, cx, cy, home in _visits(np.frombuffer(b"".join(many[i] for i in own)).reshape(len(own), -1), 2 - 2 * cosine):
-                    yield pa.RecordBatch.from_pydict({"node": ids[own[near]], "dim": np.full(len(near), size // 8), "space": np.full(len(near), space), "cx": cx, "cy": cy, "home": np.full(len(near), home)})
-
-    visits = staged(units.mapInArrow(place, "node long, dim long, space long, cx long, cy long, home boolean"), "vector-cells")
-    # A crowded cell is compared in blocks: each block at home with each block of visitors.
-    crowd = visits.groupBy(*CELL).agg(F.ceil(F.count_if("home") / HOME_ROWS).alias("homes"), F.ceil(F.count("*") / VISITOR_ROWS).alias("visitors")).filter("homes > 0")
-    at = F.xxhash64("node")
-    spread = visits.join(crowd, CELL)
-    visiting = spread.select("node", *CELL, F.lit(False).alias("home"), F.explode(F.sequence(F.lit(0), F.col("homes") - 1)).alias("h"), F.pmod(at, "visitors").alias("v"))
-    at_home = spread.filter("home").select("node", *CELL, "home", F.pmod(at, "homes").alias("h"), F.explode(F.sequence(F.lit(0), F.col("visitors") - 1)).alias("v"))
-    gathered = visiting.unionByName(at_home).join(units.join(nodes.select("node", "copies"), "node"), "node")
-
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        home = table.column("home").to_numpy()
-        ids, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        unit = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
-        own, others = np.flatnonzero(home), np.flatnonzero(~home)
-        h, v = _cell_links(unit[own], ids[own], unit[others], ids[others], key[1].as_py(), cosine)
-        distinct, place = np.unique(ids, return_inverse=True)
-        a, b = place[own[h]], place[others[v]]
-        links = np.bincount(a, weights=copies[others[v]], minlength=len(distinct)).astype(int)
-        roots = distinct[first_linked(len(distinct), a, b)]
-        # Visitors too: their own cell may not show what ties them to the others here.
-        some = np.union1d(a, b)
-        return pa.table({"node": distinct[some], "links": links[some], "root": roots[some]})
-
-    linked = staged(gathered.groupBy(*CELL, "h", "v").applyInArrow(compare, "node long, links long, root long"), "vector-links")
-    roots = nodes.join(components(linked.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left").withColumn("root", F.coalesce("root", "node"))
+            for pair in range(batch.num_rows):
+                dim, block, *home, _, other, nodes, copies, values = (c[pair].as_py() for c in batch.columns)
+                node = np.frombuffer(home[0] + nodes, np.int64)
+                copies = np.frombuffer(home[1] + copies, np.int64)
+                unit, visitors = (_unit(np.frombuffer(v, dtype).reshape(-1, dim)) for v in (home[2], values))
+                narrow, same = unit.astype(np.float32), block == other
+                links, ties = np.zeros(len(node), np.int64), []
+                for start in range(0, len(visitors), VISITOR_ROWS):
+                    v, h = _linked(unit, narrow, visitors[start : start + VISITOR_ROWS], cosine)
+                    v += start
+                    if same:
+                        v, h = v[v != h], h[v != h]
+                    else:
+                        v += len(unit)
+                        links += np.bincount(h, copies[v], len(node)).astype(np.int64)
+                    if len(v):
+                        links += np.bincount(v, copies[h], len(node)).astype(np.int64)
+                        first = first_linked(len(node), v, h)
+                        tied = np.union1d(v, h)
+                        ties.append((tied, first[tied]))
+                if ties:
+                    a, b = (np.concatenate(t) for t in zip(*ties, strict=True))
+                    some = np.unique(a)
+                    yield pa.RecordBatch.from_pydict({"node": node[some], "links": links[some], "root": node[first_linked(len(node), a, b)[some]]})
+
+    linked = staged(pairs.mapInArrow(compare, "node long, links long, root long"), "vector-links")
+    groups = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    roots = nodes.select("node", "digest", "first", "copies").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = roots.groupBy("root").agg(F.min("first").alias("component_id"))
     result = roots.join(smallest, "root").join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    result = result.select("vector", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return rows.join(result, "vector", "left").select(
+    result = result.select("digest", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return rows.select("vec_id", digest).join(result, "digest", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("vec_id"), F.col("component_id").isNull()).alias("kept"))

@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from imbalab.llm import exact_dedup, ngram_join, vector_join
+from imbalab.llm.staging import recorded_folders
 from imbalab.llm.components import components
 
 
@@ -142,3 +143,11 @@ def test_near_vectors(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_join.join_near_vectors(df).collect()}
     assert got == {i: (sum(i in link for link in links), root[i], root[i] == i) for i, _ in rows}
     assert len(links) > 300 and vector_join.join_near_vectors(df.limit(0)).count() == 0
+
+
+def test_near_vectors_are_stored_a_fixed_number_of_times(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(16)]) for i in range(2000)], "vec_id long, embedding array<float>")
+    with recorded_folders() as folders:
+        assert vector_join.join_near_vectors(df).count() == 2000
+    assert sum(spark.read.parquet(f).count() for f in folders) < 2 * 2000
