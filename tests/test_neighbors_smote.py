@@ -188,3 +188,22 @@ def test_knn_approx_recall_with_repeated_vectors(spark):
     want = {(a, b) for a, bs in _brute(ids, x, 3).items() for b in bs}
     got = {(r["id1"], r["id2"]) for r in knn_approx(df, "id", "v", 4, k=3, slab_rows=32, tables=10).collect()}
     assert len(got & want) / len(want) >= 0.9
+
+
+def test_rows_of_one_crowded_cell_are_compared_in_blocks(spark, monkeypatch):
+    from imbalab.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 0.05, (150, 3)) + 0.5
+    x[10:20] = x[0]
+    ids = [int(i) for i in np.r_[np.arange(140), np.arange(10)]]  # ten ids come twice
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x, strict=True)] + [(None, x[0].tolist())], "id long, v array<double>")
+    groups = []
+    compare = neighbors._pairs_within
+    monkeypatch.setattr(neighbors, "_pairs_within", lambda radius: groups.append(radius) or compare(radius))
+    got = neighbors.similarity_join(df, "id", "v", 3, radius=0.1).collect()
+    assert groups == [0.1]
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(2))
+    expected = sorted((ids[a], ids[b], round(apart[a, b], 9)) for a in range(150) for b in range(150) if ids[a] != ids[b] and apart[a, b] < 0.1)
+    assert sorted((r.id1, r.id2, round(r.distCol, 9)) for r in got) == expected
