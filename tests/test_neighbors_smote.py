@@ -207,3 +207,21 @@ def test_rows_of_one_crowded_cell_are_compared_in_blocks(spark, monkeypatch):
     apart = np.sqrt(((x[:, None] - x) ** 2).sum(2))
     expected = sorted((ids[a], ids[b], round(apart[a, b], 9)) for a in range(150) for b in range(150) if ids[a] != ids[b] and apart[a, b] < 0.1)
     assert sorted((r.id1, r.id2, round(r.distCol, 9)) for r in got) == expected
+
+
+def test_approximate_search_leaves_no_copies_of_the_vectors(cloud, spark, monkeypatch):
+    import os
+
+    from imbalab.operators import cell_search
+    from imbalab.sources.workspace import checkpoint_root
+
+    df, ids, x = cloud
+    monkeypatch.setattr(cell_search, "MOVED", 50)
+    monkeypatch.setattr(cell_search, "VISITORS", 16)  # crowded cells are searched by several tasks, in several turns
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    got = {(r["id1"], r["id2"]) for r in knn_approx(df, "id", "v", 5, k=3, slab_rows=20).collect()}
+    want = {(a, b) for a, bs in _brute(ids, x, 3).items() for b in bs}
+    assert len(got & want) / len(want) >= 0.9
+    kept = [name for name in set(os.listdir(root)) - before if "array<double>" in str(spark.read.parquet(f"{root}/{name}").dtypes)]
+    assert kept == [] and len(set(os.listdir(root)) - before) == 3
