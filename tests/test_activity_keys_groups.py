@@ -207,3 +207,21 @@ def test_drift_equals_plain_distances(spark):
             every = np.concatenate([one, other])
             apart = pytest.approx(np.abs(np.searchsorted(one, every, "right") / len(one) - np.searchsorted(other, every, "right") / len(other)).max())
         assert found == (len(other), pytest.approx(1 - len(other) / len(column[week])), apart)
+
+
+def test_drift_is_counted_by_more_tasks_for_more_values(spark, monkeypatch, small_batches):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from imbalab.operators import drift
+
+    tasks, deal = [], DataFrame.repartitionByRange
+    monkeypatch.setattr(drift, "VALUES_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *by: tasks.append(by[0]) or deal(df, *by))
+    # Half of the values are equal, so that one value fills many batches.
+    df = spark.range(400).selectExpr("cast(id % 2 + 1 as int) as week", "if(id % 4 < 2, 0D, cast(id as double) * (id % 2 + 1)) as a")
+    found = distribution_drift(df, "week", 1, ["a"]).collect()
+    assert tasks == [8]
+    one, other = (np.sort([0.0 if i % 4 < 2 else i * (i % 2 + 1.0) for i in range(w, 400, 2)]) for w in (0, 1))
+    every = np.concatenate([one, other])
+    apart = np.abs(np.searchsorted(one, every, "right") / 200 - np.searchsorted(other, every, "right") / 200).max()
+    assert [tuple(r) for r in found] == [(2, "a", 200, 0.0, pytest.approx(apart))]
