@@ -120,7 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, into: str = "langu
                 scores += some[1].tolist()
             yield pd.DataFrame({"lang": langs, "score": scores})
 
-    return docs.withColumn(into, predict(F.col("text").cast("string")))
+    # Spark copies a deterministic function into later filters on its result, and would predict every text twice.
+    return docs.withColumn(into, predict.asNondeterministic()(F.col("text").cast("string")))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

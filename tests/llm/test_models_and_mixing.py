@@ -176,6 +176,11 @@ def test_missing_languages_are_filled_in(spark):
     assert {r.doc_id: (r.lang, r._language) for r in kept.collect()} == {i: ("ab" if i % 2 else "xy", "clash") for i in range(40)}
 
 
+def test_languages_are_predicted_once_for_each_text(spark, odd_docs):
+    kept = language.keep_identified(odd_docs, language.fit_languages(odd_docs))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_recorded_folders_go_unless_still_read(spark):
     with staging.recorded_folders() as folders:
         one, two = (staging.staged(spark.range(n), "kept-or-not") for n in (3, 5))
